@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from parkflow.plans import dashboard, facts
+from parkflow.plans import dashboard, facts, geo
 from tests.compare import assert_same, duck
 
-CASES = [(dashboard, name) for name in dashboard.ORACLES] + [(facts, name) for name in facts.ORACLES]
+CASES = [(m, name) for m in (dashboard, facts, geo) for name in m.ORACLES]
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
