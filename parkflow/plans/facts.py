@@ -225,3 +225,66 @@ ORACLES = {
     "name_collisions": NAME_COLLISIONS_SQL,
     "feed_health": FEED_HEALTH_SQL,
 }
+
+
+# --- relational database round trips ------------------------------------------
+
+def _local_database(spark: SparkSession) -> str:
+    """A private embedded database for one run (no server, visible to this process only)."""
+    import uuid
+
+    return f"jdbc:derby:memory:parkflow_{uuid.uuid4().hex[:10]};create=true"
+
+
+def jdbc_sink(spark: SparkSession, table_dir: str, url: str | None = None, table: str = "availability_snapshots",
+              batch_size: int = 1000) -> DataFrame:
+    """Append the fact table to a database table in batches and read it back."""
+    from parkflow.sources import jdbc
+
+    facts = _tables(spark, table_dir).availability_snapshots
+    driver = None if url else jdbc.DERBY_DRIVER
+    # the embedded database binds NULL text as CLOB, so its text columns keep the default type
+    column_types = jdbc.FACT_COLUMN_TYPES if url else None
+    url = url or _local_database(spark)
+    jdbc.write_table(facts, url, table, driver, batch_size, column_types)
+    return jdbc.read_table(spark, url, table, driver).select(*facts.columns)
+
+
+def jdbc_scan(spark: SparkSession, table_dir: str, url: str | None = None, table: str = "availability_snapshots",
+              lower: str = "2024-11-10 00:00:00", upper: str = "2024-11-11 00:00:00") -> DataFrame:
+    """A time range of the facts read back from a database table in parallel range queries."""
+    from parkflow.sources import jdbc
+
+    facts = _tables(spark, table_dir).availability_snapshots
+    driver = None if url else jdbc.DERBY_DRIVER
+    if url is None:
+        url = _local_database(spark)
+        jdbc.write_table(facts, url, table, driver, column_types=None)
+    return jdbc.read_time_range(spark, url, table, lower, upper, driver).select(*facts.columns)
+
+
+# --- forecasting and clustering --------------------------------------------------
+
+def occupancy_forecast(spark: SparkSession, table_dir: str, horizon_hours: int = 6) -> DataFrame:
+    """Expected free spaces per facility for the coming hours, flagged when they look critical."""
+    from parkflow.operators import forecast
+
+    t = _tables(spark, table_dir)
+    return forecast.forecast(dedup_facts(spark, table_dir), t.weather_snapshots, t.parkings, horizon_hours)
+
+
+def occupancy_profile_clusters(spark: SparkSession, table_dir: str, k: int = 4) -> DataFrame:
+    """Facilities grouped by the shape of their typical week."""
+    from parkflow.operators import forecast
+
+    return forecast.profile_clusters(dedup_facts(spark, table_dir), k)
+
+
+JDBC_SINK_SQL = "SELECT * FROM availability_snapshots"
+
+JDBC_SCAN_SQL = """
+SELECT * FROM availability_snapshots
+WHERE snapshot_time >= TIMESTAMPTZ '2024-11-10 00:00:00+00' AND snapshot_time < TIMESTAMPTZ '2024-11-11 00:00:00+00'
+"""
+
+ORACLES.update({"jdbc_sink": JDBC_SINK_SQL, "jdbc_scan": JDBC_SCAN_SQL})
