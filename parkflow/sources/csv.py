@@ -1,8 +1,8 @@
 """The latest-snapshot CSV: one file per network with a header, read back with a declared schema.
 
 Options are chosen so that a write and a read give back the same rows:
-white space is never trimmed, NULL is written as nothing and the empty
-string as ``""``, text may span lines, and timestamps keep microseconds.
+white space is never trimmed, NULL is written as ``\\N`` and the empty
+string as a quoted empty field, text may span lines, and timestamps keep microseconds.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
