@@ -199,11 +199,12 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) ->
     sets are one node of the search, so exact copies cost no comparisons.
     Large families are split into blocks and compared block by block, each
     pair of blocks in a task of its own; documents that are joined already are
-    not compared again.
+    not compared again. Rows that share an id count as one document; a row
+    without an id joins a component but never leads one.
     """
     signed = stored(signatures(docs, words_each), "signatures")
     nodes = stored(
-        signed.where("n_shingles > 0").groupBy("content").agg(
+        signed.where("n_shingles > 0 and doc_id is not null").groupBy("content").agg(
             F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"), F.first("bands").alias("bands")
         ),
         "distinct-sets",
@@ -246,5 +247,11 @@ def _labelled(signed: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFr
     found = stored(found.select("content", F.coalesce("component_id", "doc_id").alias("component_id")), "components")
     own = F.coalesce("component_id", "doc_id")
     return signed.select("doc_id", "n_shingles", "content").join(found, "content", "left").select(
-        "doc_id", "n_shingles", own.alias("component_id"), (own == F.col("doc_id")).alias("kept")
+        "doc_id", "n_shingles", own.alias("component_id"), own.eqNullSafe(F.col("doc_id")).alias("kept")
     )
+
+
+def without_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of every component; rows without an id stay."""
+    copies = near_duplicates(docs, words_each, percent).where("not kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

@@ -181,10 +181,10 @@ class ToxicityModel:
         return min(1.0, max(0.0, 1.0 - clean))
 
 
-def fit_toxicity_model(docs: DataFrame, labelled: DataFrame, per_label: int = 4000, longest_example: int = 20_000) -> ToxicityModel:
-    """Learn the character model from all ``docs`` and the marks from labelled rows.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 4000, longest_example: int = 20_000) -> ToxicityModel:
+    """Learn the character model from all ``docs`` and the marks from labelled ones.
 
-    ``labelled`` holds ``doc_id, text, toxic``; about ``per_label`` texts of
+    ``labels`` holds ``doc_id, toxic``; about ``per_label`` texts of
     each label, none over ``longest_example`` characters, are read as
     examples. Near copies among them count once: of texts whose smallest
     hashed word pair agrees, one is kept. A mark is accepted only if chance
@@ -192,10 +192,9 @@ def fit_toxicity_model(docs: DataFrame, labelled: DataFrame, per_label: int = 40
     beginning only if no single word accounts for most of them.
     """
     restorer = Restorer(character_counts(docs))
-    usable = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic")).where(
-        F.col("toxic").isin(0, 1) & (F.length("text") <= longest_example)
-    )
-    sample = balanced_sample(usable, "toxic", "doc_id", per_label).collect()
+    chosen = balanced_sample(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1)), "toxic", "doc_id", per_label)
+    texts = docs.select("doc_id", "text").where(F.length("text") <= longest_example)
+    sample = texts.join(F.broadcast(chosen), "doc_id").collect()
     sample.sort(key=lambda r: str(r["doc_id"]))
     found, totals, seen = (Counter(), Counter()), [0, 0], set()
     for row in sample:
