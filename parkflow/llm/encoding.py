@@ -43,15 +43,53 @@ class WordEncoder:
         once the memory is full, other words are encoded for this call only.
         """
         words = [WORD.findall(t) for t in texts]
-        new = [w for w in set().union(*words) if w not in self.known]
-        coded = {
-            w: np.array(e.ids, f"<u{self.width}").tobytes()
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        }
+        coded = self._encode_new([w for w in set().union(*words) if w not in self.known])
         if len(self.known) < REMEMBERED_WORDS:
             self.known.update((w, c) for w, c in coded.items() if len(w) <= LONGEST_REMEMBERED)
-        known = self.known
-        return [b"".join([known[x] if x in known else coded[x] for x in w]) for w in words]
+        out = []
+        for w in words:
+            try:
+                out.append(b"".join(map(self.known.__getitem__, w)))
+            except KeyError:
+                out.append(b"".join([self.known[x] if x in self.known else coded[x] for x in w]))
+        return out
+
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of unknown words, from those of their plain forms.
+
+        A full stop or comma after a letter or digit is a token of its own, and
+        the tokenizer lower-cases, so many words differ from a known one in
+        nothing else.
+        """
+        stems = {}
+        for w in words:
+            stem = w[:-1] if w[-1] in ".," and w[-2:-1].lower().isalnum() else w
+            stems[w] = stem.lower() if stem.isascii() else stem
+        new = [s for s in set(stems.values()) if s not in self.known]
+        coded = self._encode_apart([s for s in new if not s.isalpha()] + [".", ","]) | self._encode_joined([s for s in new if s.isalpha()])
+        tails = {"": b"", ".": coded["."], ",": coded[","]}
+        for w, stem in stems.items():
+            if w not in coded:
+                coded[w] = (coded[stem] if stem in coded else self.known[stem]) + tails[w[len(stem) :]]
+        return coded
+
+    def _encode_apart(self, words: list[str]) -> dict[str, bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return {w: np.array(e.ids, f"<u{self.width}").tobytes() for w, e in zip(words, found)}
+
+    def _encode_joined(self, words: list[str]) -> dict[str, bytes]:
+        """Words of letters only, encoded many at a time with commas between them."""
+        comma = self.tokenizer.encode(",", add_special_tokens=False).ids
+        groups = [words[i : i + 500] for i in range(0, len(words), 500)]
+        if len(comma) != 1:
+            return self._encode_apart(words)
+        out = {}
+        for group, e in zip(groups, self.tokenizer.encode_batch_fast([" , ".join([*g, ""]) for g in groups], add_special_tokens=False)):
+            ids = np.array(e.ids, f"<u{self.width}")
+            data, ends = ids.tobytes(), (np.flatnonzero(ids == comma[0]) * self.width).tolist()
+            for word, start, end in zip(group, [0, *[x + self.width for x in ends]], ends):
+                out[word] = data[start:end]
+        return out
 
 
 _ENCODERS: dict[int, WordEncoder] = {}
