@@ -184,26 +184,14 @@ def temperature_occupancy_correlation(facts: DataFrame) -> DataFrame:
     return agg.select("parking_id", "pairs", F.when(ok, F.col("_c")).alias("correlation"))
 
 
-def approx_reporting_sites(facts: DataFrame, parkings: DataFrame, rsd: float = 0.01, exact_below: int = 200, zone: str = timefmt.LOCAL_ZONE) -> DataFrame:
+def reporting_sites(facts: DataFrame, parkings: DataFrame, zone: str = timefmt.LOCAL_ZONE) -> DataFrame:
     """Distinct reporting facilities per local day and feed.
 
-    Large groups are estimated with HyperLogLog++; groups whose estimate is
-    small are recounted exactly (they are small, so this is cheap), which
-    makes every count below the threshold exact.
+    Readings are reduced to one row per facility and day before the shuffle,
+    so the exact count costs about as much as an estimate.
     """
-    rows = facts.select("parking_id", "snapshot_time").join(parkings.select("parking_id", "source"), "parking_id").select(
-        F.to_date(timefmt.to_local(F.col("snapshot_time"), zone)).alias("day"), "source", "parking_id"
-    )
-    est = rows.groupBy("day", "source").agg(F.approx_count_distinct("parking_id", rsd).alias("approx"))
-    small = est.filter(F.col("approx") < exact_below).select("day", "source")
-    exact = (
-        rows.join(small, ["day", "source"], "left_semi")
-        .distinct()
-        .groupBy("day", "source").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, ["day", "source"], "left").select(
-        "day", "source", F.coalesce(F.col("exact"), F.col("approx")).cast("long").alias("sites")
-    )
+    rows = facts.select("parking_id", F.to_date(timefmt.to_local(F.col("snapshot_time"), zone)).alias("day")).distinct()
+    return rows.join(parkings.select("parking_id", "source"), "parking_id").groupBy("day", "source").agg(F.count(F.lit(1)).alias("sites"))
 
 
 def occupancy_percentiles(facts: DataFrame, accuracy: int = 10000) -> DataFrame:

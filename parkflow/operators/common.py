@@ -7,6 +7,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parkflow.session import run_folder
+
 DEFAULT_AS_OF = "2024-11-11 00:00:00"
 
 
@@ -41,19 +43,21 @@ def with_position(df: DataFrame, order: list[Column], group_cols: tuple[str, ...
     A global ``row_number()`` would pull every row into one task. Instead the
     rows are range-partitioned on the ordering, numbered inside each partition
     and shifted by the row counts of the partitions before them; the per
-    partition counts form a table of at most ``spark.sql.shuffle.partitions``
-    rows. Positions inside a group are the global position minus the first
+    partition counts form a table of one row per partition. Positions inside a group are the global position minus the first
     global position of that group.
     """
     spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     ranged = (
-        df.repartitionByRange(parts, *keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
     )
+    # A second evaluation could draw other range bounds, so the numbers are stored.
+    path = run_folder(spark, "positions")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -40,7 +40,12 @@ def fit_profile(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def forecast(facts: DataFrame, weather: DataFrame, parkings: DataFrame, horizon_hours: int = 6, as_of=None) -> DataFrame:
-    """Expected free spaces per facility for each of the next ``horizon_hours`` hours."""
+    """Expected free spaces per facility for each of the next ``horizon_hours`` hours.
+
+    An hour of the week without history takes the facility's mean for that
+    hour of day, else its overall mean; without any history the expectation
+    is NULL and there is no warning.
+    """
     history = facts if as_of is None else facts.filter(F.col("snapshot_time") <= as_of)
     profile, slope = fit_profile(history)
     last = history.groupBy("parking_id").agg(F.max("snapshot_time").alias("last_reading"))
@@ -60,16 +65,20 @@ def forecast(facts: DataFrame, weather: DataFrame, parkings: DataFrame, horizon_
     })
     wd, hr = _slot(F.col("forecast_time"))
     grid = grid.select("parking_id", "horizon_hours", "forecast_time", "temp_now", wd, hr)
+    by_hour = profile.groupBy("parking_id", "hour").agg((F.sum(F.col("base") * F.col("n")) / F.sum("n")).alias("hour_mean"))
+    overall = profile.groupBy("parking_id").agg((F.sum(F.col("base") * F.col("n")) / F.sum("n")).alias("mean"))
     pred = grid.join(profile, ["parking_id", "weekday", "hour"], "left").join(slope, "parking_id", "left")
+    pred = pred.join(by_hour, ["parking_id", "hour"], "left").join(overall, "parking_id", "left")
+    pred = pred.withColumn("base", F.coalesce("base", "hour_mean", "mean"))
     cap = parkings.select("parking_id", "total_spaces")
     value = F.col("base") + F.coalesce(F.col("slope"), F.lit(0.0)) * (F.coalesce(F.col("temp_now"), F.col("t_mean")) - F.col("t_mean"))
     value = F.coalesce(value, F.col("base"))
     out = pred.join(cap, "parking_id", "left").select(
         "parking_id", "forecast_time", "horizon_hours",
-        F.greatest(F.lit(0.0), value).alias("expected_free_spaces"),
+        F.when(value.isNotNull(), F.least(F.greatest(F.lit(0.0), value), F.col("total_spaces").cast("double"))).alias("expected_free_spaces"),
         "total_spaces",
     )
-    return out.withColumn("warn_critical", F.col("expected_free_spaces") <= CRITICAL_FREE)
+    return out.withColumn("warn_critical", F.coalesce(F.col("expected_free_spaces") <= CRITICAL_FREE, F.lit(False)))
 
 
 def profile_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

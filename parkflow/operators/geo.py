@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkflow.operators.components import connected_components
 from parkflow.functions.geo import EARTH_RADIUS_M, haversine_m
 
 BASE_LEVEL_CELLS = 2 ** 16  # cells around the equator at the finest level (about 600 m)
@@ -130,7 +131,11 @@ def _safe_radius(lat: Column, level: int) -> Column:
     return F.least(along_meridian, across)
 
 
-def nearest(points: DataFrame, facilities: DataFrame, k: int = 3, checkpoint=None, max_level: int = 15) -> DataFrame:
+# At this level a cell and its neighbours cover the globe, so every answer is final.
+COARSEST_LEVEL = 15
+
+
+def nearest(points: DataFrame, facilities: DataFrame, k: int = 3, checkpoint=None) -> DataFrame:
     """Exact k nearest eligible facilities per point.
 
     ``points``: request_id, lat, lon, types (array), only_open, hide_full.
@@ -149,7 +154,7 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 3, checkpoint=Non
     req_classes = classes.select("combo", "class_key")
     fac = facilities.select("parking_id", F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"), class_key().alias("class_key"))
     answers = []
-    for level in range(start_level(facilities, k, max_level), max_level + 1):
+    for level in range(start_level(facilities, k, COARSEST_LEVEL), COARSEST_LEVEL + 1):
         if todo.isEmpty():
             break
         g, n = _cells(level)
@@ -180,7 +185,7 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 3, checkpoint=Non
         done = (F.col("found") >= F.least(F.lit(k), F.col("eligible"))) & (
             (F.col("found") >= F.col("eligible")) | (F.col("d_k") <= _safe_radius(F.col("lat"), level))
         )
-        if level == max_level:
+        if level == COARSEST_LEVEL:
             done = F.lit(True)
         resolved = cut(stats.filter(done).select("request_id"))
         answers.append(ranked.join(resolved, "request_id", "left_semi").select(
@@ -195,12 +200,12 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 3, checkpoint=Non
     return out
 
 
-def nearby_zones(facilities: DataFrame, radius_m: float = 500.0, checkpoint=None, max_rounds: int = 10_000) -> DataFrame:
+def nearby_zones(facilities: DataFrame, radius_m: float = 500.0, checkpoint=None) -> DataFrame:
     """Connected groups of facilities linked by distances of at most ``radius_m``.
 
     Links come from a grid whose cells are at least ``radius_m`` wide, so only
-    facilities in neighbouring cells are compared. Zone ids spread by repeated
-    min-label propagation over the links until nothing changes.
+    facilities in neighbouring cells are compared. A zone is a connected
+    component of the links, named by its smallest id.
     """
     cut = checkpoint or (lambda df: df.checkpoint())
     pts = facilities.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("parking_id", "lat", "lon")
@@ -231,19 +236,7 @@ def nearby_zones(facilities: DataFrame, radius_m: float = 500.0, checkpoint=None
     links = pairs.filter(haversine_m(F.col("a_lat"), F.col("a_lon"), F.col("lat"), F.col("lon")) <= radius_m).select(
         "a", F.col("parking_id").alias("b")
     ).distinct()
-    edges = cut(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = cut(pts.select(F.col("parking_id").alias("node"), F.col("parking_id").alias("zone_id")))
-    for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("node", "b").withColumnRenamed("zone_id", "offer"), "b").groupBy("a").agg(
-            F.min("offer").alias("offer")
-        )
-        nxt = labels.join(offers.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least(F.col("zone_id"), F.coalesce(F.col("offer"), F.col("zone_id"))).alias("zone_id"), (F.col("offer") < F.col("zone_id")).alias("_moved")
-        )
-        nxt = cut(nxt)
-        stable = nxt.filter(F.col("_moved")).isEmpty()
-        labels = nxt.drop("_moved")
-        if stable:
-            break
+    found = connected_components(links).toDF("parking_id", "zone_id")
+    labels = cut(pts.select("parking_id").join(found, "parking_id", "left").withColumn("zone_id", F.coalesce("zone_id", "parking_id")))
     sizes = labels.groupBy("zone_id").agg(F.count(F.lit(1)).alias("zone_size"))
-    return labels.join(sizes, "zone_id").select(F.col("node").alias("parking_id"), "zone_id", "zone_size")
+    return labels.join(sizes, "zone_id").select("parking_id", "zone_id", "zone_size")

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkflow.sources.feeds import strict_json
+
 # Column length limits (characters) declared by the warehouse tables.
 LENGTH_LIMITS = {
     "parkings": {"parking_id": 20, "name": 200, "source": 20, "type": 30, "address": 200, "city": 100},
@@ -73,7 +75,7 @@ def feed_health(responses: DataFrame, late_seconds: int = LATE_SECONDS) -> DataF
     pages = responses.groupBy("network", "feed", "dataset", "cycle_ts", "page_offset").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("http_status") != 200).alias("non_ok"),
-        F.count_if(F.try_parse_json("body").isNull()).alias("unparsable"),
+        F.count_if(strict_json("body").isNull()).alias("unparsable"),
         F.count_if(late).alias("late"),
     )
     polls = pages.groupBy("network", "feed", "dataset", "cycle_ts").agg(

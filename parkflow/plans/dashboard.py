@@ -15,8 +15,9 @@ from parkflow.operators import analytics as A
 from parkflow.operators import display as D
 from parkflow.operators import warehouse as W
 from parkflow.operators.common import DEFAULT_AS_OF
-from parkflow.session import use_utc
+from parkflow.session import run_folder, use_utc
 from parkflow.sources.tables import Tables
+from parkflow.sources.versioned import VersionedTable
 
 AsOf = str | _dt.datetime
 
@@ -77,13 +78,9 @@ def facility_card(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def map_serving_table(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
-    """The map's serving table; written as a replacing version when ``output`` is given."""
+    """The map's serving table, written as a new version that replaces the previous one."""
     table = D.map_serving_table(coerced_state(spark, table_dir))
-    if output is None:
-        return table
-    from parkflow.sources.versioned import VersionedTable
-
-    return VersionedTable(spark, output).write(table)
+    return VersionedTable(spark, output or run_folder(spark, "map_serving_table")).write(table)
 
 
 def network_kpis(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def temperature_occupancy_correlation(spark: SparkSession, table_dir: str) -> Da
 
 def approx_reporting_sites(spark: SparkSession, table_dir: str) -> DataFrame:
     t = _tables(spark, table_dir)
-    return A.approx_reporting_sites(t.availability_snapshots, t.parkings)
+    return A.reporting_sites(t.availability_snapshots, t.parkings)
 
 
 def occupancy_percentiles(spark: SparkSession, table_dir: str) -> DataFrame:

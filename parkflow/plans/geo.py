@@ -87,12 +87,11 @@ def search_demand(spark: SparkSession, table_dir: str, city: str = "Rennes") ->
     demand = req.groupBy("network", "query_norm").agg(
         F.count(F.lit(1)).alias("requests"), F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at")
     )
-    texts = demand.select("query_norm").distinct().withColumn("request_id", F.monotonically_increasing_id())
-    resolved = G.place_lookup(texts.withColumnRenamed("query_norm", "query"), t.gazetteer, city).select("request_id")
-    flags = texts.join(resolved.withColumn("resolved", F.lit(True)), "request_id", "left").select(
-        "query_norm", F.coalesce(F.col("resolved"), F.lit(False)).alias("resolved")
+    texts = demand.select(F.col("query_norm").alias("request_id"), F.col("query_norm").alias("query")).distinct()
+    found = G.place_lookup(texts, t.gazetteer, city).select(F.col("request_id").alias("query_norm"), F.lit(True).alias("resolved"))
+    return demand.join(found, "query_norm", "left").select(
+        "network", "query_norm", "requests", "first_at", "last_at", F.coalesce("resolved", F.lit(False)).alias("resolved")
     )
-    return demand.join(flags, "query_norm").select("network", "query_norm", "requests", "first_at", "last_at", "resolved")
 
 
 HAVERSINE_DISTANCE_SQL = """

@@ -41,17 +41,22 @@ def _tables(spark: SparkSession, table_dir: str) -> Tables:
 
 # --- raw documents -------------------------------------------------------
 
-def centre_documents(items: DataFrame) -> DataFrame:
-    """One centre document per network poll: the array of its items, every key written."""
+def feed_polls(responses: DataFrame, feed: str) -> DataFrame:
+    """The network polls for which a feed has landed anything."""
+    return responses.where(F.col("feed") == feed).select("network", "cycle_ts").distinct()
+
+
+def centre_documents(items: DataFrame, polls: DataFrame) -> DataFrame:
+    """One centre document per network poll: the array of its items (may be empty), every key written."""
     item = F.struct(
         "id", "name", "status", "max", "free", F.date_format("fetched_at", ISO_MICROS).alias("fetched_at")
     )
     docs = items.groupBy("network", "cycle_ts").agg(F.sort_array(F.collect_list(F.struct("position", item.alias("i")))).alias("_items"))
-    body = F.to_json(F.transform("_items", lambda x: x["i"]), {"ignoreNullFields": "false"})
-    return docs.select(Lk.object_key(F.col("network"), "citedia", F.col("cycle_ts")).alias("object_key"), body.alias("body"))
+    body = F.coalesce(F.to_json(F.transform("_items", lambda x: x["i"]), {"ignoreNullFields": "false"}), F.lit("[]"))
+    return polls.join(docs, ["network", "cycle_ts"], "left").select(Lk.object_key(F.col("network"), "citedia", F.col("cycle_ts")).alias("object_key"), body.alias("body"))
 
 
-def relay_documents(records: DataFrame) -> DataFrame:
+def relay_documents(records: DataFrame, polls: DataFrame) -> DataFrame:
     """One relay document per network poll: ``{"realtime": [...], "topology": [...]}``."""
     def listed(dataset: str):
         return F.sort_array(F.collect_list(F.when(F.col("dataset") == dataset, F.struct("position", "record"))))
@@ -59,10 +64,10 @@ def relay_documents(records: DataFrame) -> DataFrame:
     docs = records.groupBy("network", "cycle_ts").agg(listed("realtime").alias("_rt"), listed("topology").alias("_tp"))
 
     def joined(c: str):
-        return F.array_join(F.transform(c, lambda x: x["record"]), ",")
+        return F.coalesce(F.array_join(F.transform(c, lambda x: x["record"]), ","), F.lit(""))
 
     body = F.concat(F.lit('{"realtime":['), joined("_rt"), F.lit('],"topology":['), joined("_tp"), F.lit("]}"))
-    return docs.select(Lk.object_key(F.col("network"), "star", F.col("cycle_ts")).alias("object_key"), body.alias("body"))
+    return polls.join(docs, ["network", "cycle_ts"], "left").select(Lk.object_key(F.col("network"), "star", F.col("cycle_ts")).alias("object_key"), body.alias("body"))
 
 
 def weather_documents(readings: DataFrame) -> DataFrame:
@@ -102,16 +107,18 @@ class SinkReport:
 def centre_ingest(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
     """Centre responses flattened to one row per car park and poll; raw documents landed."""
     root = root or run_folder(spark, "centre_ingest")
-    items = Fd.centre_items(_tables(spark, table_dir).feed_responses)
-    Lk.run_write(Lk.write_objects(centre_documents(items), f"{root}/lake"))
+    responses = _tables(spark, table_dir).feed_responses
+    items = Fd.centre_items(responses)
+    Lk.run_write(Lk.write_objects(centre_documents(items, feed_polls(responses, "citedia")), f"{root}/lake"))
     return items
 
 
 def relay_ingest(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
     """Relay pages assembled into complete record lists; raw documents landed."""
     root = root or run_folder(spark, "relay_ingest")
-    records = Fd.relay_records(_tables(spark, table_dir).feed_responses)
-    Lk.run_write(Lk.write_objects(relay_documents(records), f"{root}/lake"))
+    responses = _tables(spark, table_dir).feed_responses
+    records = Fd.relay_records(responses)
+    Lk.run_write(Lk.write_objects(relay_documents(records, feed_polls(responses, "star")), f"{root}/lake"))
     return records.select("network", "cycle_ts", "dataset", "position", "idparc", "record")
 
 
@@ -184,7 +191,7 @@ def load_snapshot(store: WarehouseStore, snapshot: DataFrame, readings: DataFram
     if readings is not None:
         report.run("weather_snapshots", lambda: store.append_weather(L.new_weather(readings, store.weather(), home_network)))
     if appended is None:
-        return store.spark.createDataFrame([], ", ".join(f"{c} string" for c in L.APPENDED_FACT_COLUMNS)).limit(0)
+        return store.facts().select(*L.APPENDED_FACT_COLUMNS).limit(0)
     return appended.select(*L.APPENDED_FACT_COLUMNS)
 
 
@@ -213,8 +220,8 @@ def run_cycle(spark: SparkSession, responses: DataFrame, coords: DataFrame, stor
     items = Fd.centre_items(responses)
     records = Fd.relay_records(responses)
     readings = materialise(Fd.weather_readings(responses), f"{root}/readings")
-    report.run("lake_citedia", lambda: Lk.run_write(Lk.write_objects(centre_documents(items), f"{root}/lake")))
-    report.run("lake_star", lambda: Lk.run_write(Lk.write_objects(relay_documents(records), f"{root}/lake")))
+    report.run("lake_citedia", lambda: Lk.run_write(Lk.write_objects(centre_documents(items, feed_polls(responses, "citedia")), f"{root}/lake")))
+    report.run("lake_star", lambda: Lk.run_write(Lk.write_objects(relay_documents(records, feed_polls(responses, "star")), f"{root}/lake")))
     report.run("lake_weather", lambda: Lk.run_write(Lk.write_objects(weather_documents(readings), f"{root}/lake")))
     snapshot = Sn.unified_snapshot(
         items, records.filter(F.col("dataset") == "realtime"), records.filter(F.col("dataset") == "topology"), readings, coords
@@ -226,11 +233,16 @@ def run_cycle(spark: SparkSession, responses: DataFrame, coords: DataFrame, stor
 
 
 def etl_cycle(spark: SparkSession, table_dir: str, root: str | None = None, best_effort: bool = False) -> DataFrame:
-    """The whole poll cycle over every landed response; returns the facts appended."""
+    """The whole poll cycle over every landed response; returns the facts appended.
+
+    Each run adds every sink's outcome to ``<root>/sink_status``.
+    """
     root = root or run_folder(spark, "etl_cycle")
     t = _tables(spark, table_dir)
     store = WarehouseStore(spark, table_dir, f"{root}/warehouse")
-    appended, _ = run_cycle(spark, t.feed_responses, t.centre_coordinates, store, root, best_effort=best_effort)
+    appended, report = run_cycle(spark, t.feed_responses, t.centre_coordinates, store, root, best_effort=best_effort)
+    status = spark.createDataFrame(list(report.status.items()), "sink string, status string").withColumn("finished_at", F.current_timestamp())
+    status.coalesce(1).write.mode("append").parquet(f"{root}/sink_status")
     return appended
 
 

@@ -3,8 +3,9 @@
 Jobs that write (lake documents, CSV, versioned tables, checkpoints) write
 below one shared folder. On a cluster that folder is the one named by
 ``spark.checkpoint.dir`` (or ``parkflow.workspace``), which every executor
-can reach. Only when neither is set (local runs and tests) a fresh local
-folder is created and registered as the checkpoint directory.
+can reach, or the caller's checkpoint directory. A fresh local folder is used
+only in local mode, where driver and executors are one process; a cluster
+session without a shared folder is an error.
 """
 
 from __future__ import annotations
@@ -28,12 +29,14 @@ def workspace(spark: SparkSession) -> str:
     root = spark.conf.get(WORKSPACE_CONF, None)
     if root:
         return root
-    checkpoint = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if checkpoint:
-        root = checkpoint.rstrip("/") + "/parkflow"
-    else:
+    context = spark.sparkContext
+    shared = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        root = shared.rstrip("/") + "/parkflow"
+    elif context.master.startswith("local") and not context.master.startswith("local-cluster"):
         root = tempfile.mkdtemp(prefix="parkflow-")
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "_checkpoints"))
+    else:
+        raise ValueError(f"set spark.checkpoint.dir or {WORKSPACE_CONF} to a folder that all executors share")
     spark.conf.set(WORKSPACE_CONF, root)
     return root
 

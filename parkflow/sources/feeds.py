@@ -20,6 +20,18 @@ def vget(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
+def strict_json(body: Column | str) -> Column:
+    """The body's one JSON value, or NULL if it is not valid JSON as a whole.
+
+    The parser stops after the first complete value. Inside an array that a
+    marker closes, text after the value is a syntax error or adds elements.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of body"]')))
+    whole = (vget(parsed, "$[1]", "string") == "end of body") & vget(parsed, "$[2]", "variant").isNull()
+    return F.when(whole, vget(parsed, "$[0]", "variant"))
+
+
 def present(v: Column, path: str) -> Column:
     """The key exists (its value may be JSON null)."""
     return vget(v, path, "variant").isNotNull()
@@ -61,7 +73,7 @@ def centre_items(responses: DataFrame) -> DataFrame:
     polls = first_response(
         responses.filter((F.col("feed") == "citedia") & (F.col("dataset") == "parks")), ["network", "cycle_ts"]
     )
-    parks = polls.select("network", "cycle_ts", vget(F.try_parse_json("body"), "$.parks", "array<variant>").alias("parks"))
+    parks = polls.select("network", "cycle_ts", vget(strict_json("body"), "$.parks", "array<variant>").alias("parks"))
     items = parks.select("network", "cycle_ts", F.posexplode("parks").alias("position", "item")).filter(is_object(F.col("item")))
     item = F.col("item")
     return items.select(
@@ -86,7 +98,7 @@ def relay_records(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     keys = ["network", "cycle_ts", "dataset", "page_offset"]
     pages = first_response(
         responses.filter((F.col("feed") == "star") & F.col("dataset").isin("realtime", "topology")), keys
-    ).select(*keys, vget(F.try_parse_json("body"), "$.results", "array<variant>").alias("results"))
+    ).select(*keys, vget(strict_json("body"), "$.results", "array<variant>").alias("results"))
     pages = pages.withColumn("n", F.coalesce(F.size("results"), F.lit(0)))
     poll = Window.partitionBy("network", "cycle_ts", "dataset")
     cut = F.min(F.when(F.col("n") < page_size, F.col("page_offset"))).over(poll)
@@ -168,10 +180,10 @@ def weather_readings(responses: DataFrame) -> DataFrame:
     """
     polls = responses.select("network", "cycle_ts").distinct()
     primary = first_response(responses.filter(F.col("feed") == "open_meteo"), ["network", "cycle_ts"]).select(
-        "network", "cycle_ts", _primary_reading(F.try_parse_json("body"), F.col("http_status")).alias("p")
+        "network", "cycle_ts", _primary_reading(strict_json("body"), F.col("http_status")).alias("p")
     )
     fallback = first_response(responses.filter(F.col("feed") == "wttr"), ["network", "cycle_ts"]).select(
-        "network", "cycle_ts", _fallback_reading(F.try_parse_json("body"), F.col("http_status")).alias("f")
+        "network", "cycle_ts", _fallback_reading(strict_json("body"), F.col("http_status")).alias("f")
     )
     joined = polls.join(primary, ["network", "cycle_ts"], "left").join(fallback, ["network", "cycle_ts"], "left")
     chosen = F.coalesce(F.col("p"), F.col("f"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from parkflow.functions import timefmt
 from parkflow.operators.common import hours_before
-from parkflow.sources.feeds import int_absent_zero, is_array, is_object, vget
+from parkflow.sources.files import file_store
+from parkflow.sources.feeds import int_absent_zero, is_array, is_object, strict_json, vget
 
 SOURCES = ("citedia", "star", "weather")
 POLL_SECONDS = 900
@@ -41,14 +42,10 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     """
     import pandas as pd
 
-    def write(batches):
-        import pyarrow.fs as pafs
+    store = file_store(objects.sparkSession, root)
 
-        if "://" in root:
-            fs, base = pafs.FileSystem.from_uri(root)
-        else:
-            fs, base = pafs.LocalFileSystem(), root
-        base = base.rstrip("/")
+    def write(batches):
+        fs, base = store.open()
         for pdf in batches:
             sizes = []
             for key, body in zip(pdf["object_key"], pdf["body"]):
@@ -111,7 +108,7 @@ def latest_documents(lake: DataFrame) -> DataFrame:
 def preview(lake: DataFrame, keys: list[str] | None = None, n: int = 5) -> DataFrame:
     """First ``n`` elements of array documents, or the whole object document."""
     rows = lake if keys is None else lake.filter(F.col("object_key").isin(list(keys)))
-    v = F.try_parse_json("body")
+    v = strict_json("body")
     parsed = rows.select("object_key", v.alias("v"))
     arrays = parsed.filter(is_array(F.col("v"))).select(
         "object_key", F.posexplode(F.slice(vget(F.col("v"), "$", "array<variant>"), 1, n)).alias("position", "e")
@@ -130,7 +127,7 @@ def documents(lake: DataFrame, sources: tuple[str, ...] = SOURCES) -> DataFrame:
     """
     rows = with_key_parts(lake).filter(F.col("_has_prefix") & F.col("source").isin(*sources))
     rows = rows.withColumn("key_time", timefmt.key_time(F.col("object_key"))).filter(F.col("key_time").isNotNull())
-    rows = rows.withColumn("doc", F.try_parse_json("body"))
+    rows = rows.withColumn("doc", strict_json("body"))
     right_type = F.when(F.col("source") == "citedia", is_array(F.col("doc"))).otherwise(is_object(F.col("doc")))
     return rows.filter(right_type).select("network", "source", "key_time", "object_key", "doc")
 

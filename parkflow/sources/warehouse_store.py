@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.sources.tables import FACT_SCHEMA, PARKINGS_SCHEMA, WEATHER_SCHEMA, read_table
-from parkflow.sources.versioned import VersionedTable, path_exists
+from parkflow.sources.versioned import path_exists, VersionedTable
 
 
 class WarehouseStore:
@@ -69,4 +69,8 @@ class WarehouseStore:
         return self.append("weather_snapshots", rows, self.weather(), WEATHER_SCHEMA)
 
     def quarantine(self, rows: DataFrame, tag: str) -> None:
-        rows.write.mode("append").parquet(f"{self.root}/quarantine/{tag}")
+        """Add rows that are not in quarantine yet."""
+        path = f"{self.root}/quarantine/{tag}"
+        if path_exists(self.spark, path):
+            rows = rows.subtract(self.spark.read.schema(rows.schema).parquet(path))
+        rows.distinct().write.mode("append").parquet(path)
