@@ -34,6 +34,7 @@ SWAP_COST, COLLAPSE_COST, KEEP_SIGN_COST, BREAK_COST = 1.0, 0.5, 6.0, 2.0
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+€])(?:[ ._*\-](?:[^\W_]|[@$!|+€])){2,}(?![^\W_])")
 STRETCHED = re.compile(r"[^\W_]*([^\W\d_])\1\1[^\s]*")
 SWAPPED = re.compile(r"(?<![^\s])[^\W\d_]*[0134578@$!|+€9](?=[^\s]*[^\W\d_])[^\s]*")
+TRIPLE, SIGN = re.compile(r"([^\W\d_])\1\1"), re.compile(r"[0134578@$!|+€9]")
 WORD = re.compile(r"[^\W\d_]+")
 RUNS = re.compile(r"(.)\1*", re.S)
 GAP = " ._*-"
@@ -151,7 +152,9 @@ class Restorer:
     def restore(self, text: str) -> str:
         """Lower-cased text with every disguised token spelt out."""
         text = SPACED.sub(self._plain, text.lower())
-        return SWAPPED.sub(self._plain, STRETCHED.sub(self._plain, text))
+        if TRIPLE.search(text):
+            text = STRETCHED.sub(self._plain, text)
+        return SWAPPED.sub(self._plain, text) if SIGN.search(text) else text
 
 
 def _marks(word: str) -> tuple:
