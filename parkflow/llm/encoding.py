@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from parkflow.llm.corpus import map_texts, texts_of
 
 WORD = re.compile(r"[^ \t-\r]+")
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 800_000, 40
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 1_300_000, 40
 
 
 def default_tokenizer() -> str:
