@@ -81,6 +81,44 @@ def forecast(facts: DataFrame, weather: DataFrame, parkings: DataFrame, horizon_
     return out.withColumn("warn_critical", F.coalesce(F.col("expected_free_spaces") <= CRITICAL_FREE, F.lit(False)))
 
 
+def _faded_mean(hours: DataFrame, keys: list[str], days: float, name: str) -> DataFrame:
+    """Mean of ``free`` per ``keys`` in which a value's weight fades over ``days``."""
+    weight = F.exp(-F.col("age") / days)
+    return hours.groupBy(*keys).agg((F.sum(weight * F.col("free")) / F.sum(weight)).alias(name))
+
+
+def backtest(facts: DataFrame, as_of, fade_days: float = 20.0, recent_days: float = 0.7, seasonal_share: float = 0.75) -> DataFrame:
+    """Forecast the 24 hours from ``as_of`` on from earlier facts only, beside what happened.
+
+    The forecast mixes the faded mean of the same hour of the week with that
+    of the same hour of the last days. An hour without either takes the
+    facility's mean; a facility without earlier readings has no forecast.
+    ``naive_free`` repeats the value of 24 hours before.
+    """
+    start = F.lit(as_of).cast("timestamp")
+    end = start + F.make_dt_interval(days=F.lit(1))
+    rows = facts.where(F.col("free_spaces").isNotNull() & (F.col("snapshot_time") < end))
+    hour = F.date_trunc("hour", "snapshot_time")
+    # An as_of within an hour splits that hour's readings.
+    means = rows.groupBy("parking_id", hour.alias("hour_bucket"), (F.col("snapshot_time") >= start).alias("later")).agg(F.avg("free_spaces").alias("free"))
+    means = means.select("*", *_slot(F.col("hour_bucket")))
+    past = means.where("not later").withColumn("age", (F.unix_seconds(start) - F.unix_seconds("hour_bucket")) / 86400)
+    naive = past.select("parking_id", (F.col("hour_bucket") + F.make_dt_interval(days=F.lit(1))).alias("hour_bucket"), F.col("free").alias("naive_free"))
+    joined = (
+        means.where("later")
+        .join(naive, ["parking_id", "hour_bucket"], "left")
+        .join(_faded_mean(past, ["parking_id", "weekday", "hour"], fade_days, "weekly"), ["parking_id", "weekday", "hour"], "left")
+        .join(_faded_mean(past, ["parking_id", "hour"], recent_days, "recent"), ["parking_id", "hour"], "left")
+        .join(_faded_mean(past, ["parking_id"], fade_days, "overall"), "parking_id", "left")
+    )
+    mixed = seasonal_share * F.col("weekly") + (1 - seasonal_share) * F.col("recent")
+    expected = F.coalesce(mixed, "recent", "overall")
+    return joined.select(
+        "parking_id", "hour_bucket", F.col("free").alias("actual_free"), "naive_free",
+        F.when(expected.isNotNull(), F.greatest(expected, F.lit(0.0))).alias("predicted_free"),
+    )
+
+
 def profile_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means over each facility's 168-slot weekly occupancy profile (gaps filled with its mean)."""
     from pyspark.ml.clustering import KMeans

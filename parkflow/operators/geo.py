@@ -92,18 +92,15 @@ def class_key() -> Column:
 
 
 def start_level(facilities: DataFrame, k: int, max_level: int) -> int:
-    """A first cell size that holds about ``k`` facilities at the average density."""
-    b = facilities.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.max("lat") - F.min("lat")).alias("dlat"),
-        (F.max("lon") - F.min("lon")).alias("dlon"),
-    ).first()
-    if not b["n"]:
-        return 0
-    area = max(b["dlat"] or 0.0, 1e-6) * max(b["dlon"] or 0.0, 1e-6)
-    target = math.sqrt(area * max(k, 1) / b["n"])
-    g0 = 360.0 / BASE_LEVEL_CELLS
-    return int(min(max(math.floor(math.log2(max(target / g0, 1.0))), 0), max_level))
+    """The largest cell size at which a facility shares its cell with about ``k`` others.
+
+    The mean is taken over facilities, not over the map, so that it is the
+    towns that decide and not the empty land between them.
+    """
+    cells = F.array(*[F.struct(F.lit(level).alias("level"), *_cell_cols(F.col("lat"), F.col("lon"), level)) for level in range(max_level + 1)])
+    filled = facilities.select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    crowds = filled.groupBy("cell.level").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("crowd")).collect()
+    return max((r["level"] for r in crowds if r["crowd"] <= 2 * k + 2), default=0)
 
 
 def _cells(level: int):
@@ -154,7 +151,7 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 3, checkpoint=Non
     req_classes = classes.select("combo", "class_key")
     fac = facilities.select("parking_id", F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"), class_key().alias("class_key"))
     answers = []
-    for level in range(start_level(facilities, k, COARSEST_LEVEL), COARSEST_LEVEL + 1):
+    for level in [*range(start_level(facilities, k, COARSEST_LEVEL), COARSEST_LEVEL, 2), COARSEST_LEVEL]:
         if todo.isEmpty():
             break
         g, n = _cells(level)

@@ -26,30 +26,26 @@ NOT_NULL = {
 LATE_SECONDS = 900
 
 
-def _violations(df: DataFrame, table: str, rule: str, column: str, key: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
-        F.col(key).cast("string").alias("row_key"),
-    )
-
-
 def constraint_violations(parkings: DataFrame, facts: DataFrame, weather: DataFrame) -> DataFrame:
-    """Every row breaking a primary key, NOT NULL, foreign key or length rule."""
-    tables = {"parkings": (parkings, "parking_id"), "availability_snapshots": (facts, "id"), "weather_snapshots": (weather, "id")}
+    """Every row breaking a primary key, NOT NULL, foreign key or length rule.
+
+    Each table is read once: a row lists all the rules that it breaks.
+    """
+    known = parkings.where("parking_id is not null").groupBy("parking_id").agg(F.count(F.lit(1)).alias("_rows"))
+    tables = {
+        "parkings": (parkings.join(known, "parking_id", "left"), "parking_id", ("primary_key", F.col("_rows") > 1)),
+        "availability_snapshots": (facts.join(known, "parking_id", "left"), "id", ("foreign_key", F.col("parking_id").isNotNull() & F.col("_rows").isNull())),
+        "weather_snapshots": (weather, "id", None),
+    }
     parts = []
-    dup = parkings.filter(F.col("parking_id").isNotNull()).groupBy("parking_id").count().filter(F.col("count") > 1)
-    parts.append(_violations(dup, "parkings", "primary_key", "parking_id", "parking_id"))
-    for table, cols in NOT_NULL.items():
-        df, key = tables[table]
-        for c in cols:
-            parts.append(_violations(df.filter(F.col(c).isNull()), table, "not_null", c, key))
-    orphans = facts.filter(F.col("parking_id").isNotNull()).join(parkings.select("parking_id"), "parking_id", "left_anti")
-    parts.append(_violations(orphans, "availability_snapshots", "foreign_key", "parking_id", "id"))
-    for table, limits in LENGTH_LIMITS.items():
-        df, key = tables[table]
-        for c, limit in limits.items():
-            parts.append(_violations(df.filter(F.char_length(c) > limit), table, "length", c, key))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    for table, (rows, key, key_rule) in tables.items():
+        rules = [("not_null", c, F.col(c).isNull()) for c in NOT_NULL[table]]
+        rules += [("length", c, F.char_length(c) > limit) for c, limit in LENGTH_LIMITS[table].items()]
+        if key_rule:
+            rules.append((key_rule[0], "parking_id", key_rule[1]))
+        broken = F.array_compact(F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"))) for rule, c, test in rules]))
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.explode(broken).alias("b"), F.col(key).cast("string").alias("row_key")))
+    return reduce(DataFrame.unionByName, parts).select("table_name", "b.rule", "b.column_name", "row_key").distinct()
 
 
 def normalise_name(name) -> F.Column:

@@ -12,7 +12,7 @@ from parkflow.operators import sequences as Sq
 from parkflow.operators import warehouse as W
 from parkflow.session import run_folder, use_utc
 from parkflow.sources.tables import ALL_TABLES, Tables
-from parkflow.sources.versioned import VersionedTable, replace_partitions
+from parkflow.sources.versioned import DatedTable, VersionedTable
 
 
 def _tables(spark: SparkSession, table_dir: str) -> Tables:
@@ -85,21 +85,13 @@ def hourly_rollup_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def write_rollup(rollup: DataFrame, output: str) -> DataFrame:
-    """Replace the ``date``/``source`` partitions the rollup covers; an empty rollup writes nothing."""
-    spark = rollup.sparkSession
-    if rollup.isEmpty():
-        return rollup
-    replace_partitions(rollup, output, ["date", "source"])
-    dates = rollup.select("date").distinct()
-    written = spark.read.schema(rollup.schema).parquet(output)
-    return written.join(dates, "date", "left_semi").select(*R.ROLLUP_COLUMNS)
+    """Write the rollup by date and source, replacing the dates it covers; returns what was written."""
+    return DatedTable(rollup.sparkSession, output, ("date", "source")).write(rollup)
 
 
 def warehouse_hourly_rollup(spark: SparkSession, table_dir: str, output: str | None = None) -> DataFrame:
     """Hourly rollup of the warehouse facts, written partitioned by date and source."""
-    rollup = hourly_rollup_rows(spark, table_dir)
-    write_rollup(rollup, output or run_folder(spark, "hourly_rollup"))
-    return rollup
+    return write_rollup(hourly_rollup_rows(spark, table_dir), output or run_folder(spark, "hourly_rollup"))
 
 
 def row_counts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -163,8 +163,7 @@ def snapshot_hourly_rollup(spark: SparkSession, table_dir: str, output: str | No
     from parkflow.plans.facts import write_rollup
 
     rollup = R.snapshot_hourly_rollup(unified_snapshot_rows(spark, table_dir))
-    write_rollup(rollup, output or run_folder(spark, "snapshot_rollup"))
-    return rollup
+    return write_rollup(rollup, output or run_folder(spark, "snapshot_rollup"))
 
 
 def csv_scan(spark: SparkSession, table_dir: str, root: str | None = None) -> DataFrame:
@@ -261,16 +260,11 @@ def hourly_job(spark: SparkSession, table_dir: str, output: str | None = None) -
 
     t = _tables(spark, table_dir)
     snapshot, _ = lake_snapshot(t.lake_objects, t.centre_coordinates)
-    rollup = R.snapshot_hourly_rollup(snapshot)
-    out = output or run_folder(spark, "hourly_job")
-    written = write_rollup(rollup, out)
-    counts = {
-        "raw_documents": t.lake_objects.count(),
-        "rollup_rows": rollup.count(),
-        "written_rows": written.count() if written is not rollup else 0,
-    }
-    log.info("hourly job counts: %s", counts)
-    return rollup
+    counted = Observation("hourly job")
+    rollup = R.snapshot_hourly_rollup(snapshot).observe(counted, F.count(F.lit(1)).alias("rollup_rows"))
+    written = write_rollup(rollup, output or run_folder(spark, "hourly_job"))
+    log.info("hourly job counts: %s", {"raw_documents": t.lake_objects.count(), **counted.get, "written_rows": written.count()})
+    return written
 
 
 def lake_replay_backfill(spark: SparkSession, table_dir: str, root: str | None = None, home_network: str = HOME_NETWORK) -> DataFrame:

@@ -3,6 +3,7 @@
 Options are chosen so that a write and a read give back the same rows:
 white space is never trimmed, NULL is written as ``\\N`` and the empty
 string as a quoted empty field, text may span lines, and timestamps keep microseconds.
+A text that itself reads ``\\N`` gets one more backslash in the file.
 """
 
 from __future__ import annotations
@@ -25,10 +26,17 @@ CSV_OPTIONS = {
 }
 
 
+TEXTS = [f.split()[0] for f in UNIFIED_DDL.split(", ") if f.endswith(" string") and not f.startswith("network ")]
+
+
+def _rewritten(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    return df.withColumns({c: F.regexp_replace(c, pattern, replacement) for c in TEXTS})
+
+
 def write_latest_csv(latest: DataFrame, path: str) -> None:
     """Replace each network's CSV with its newest poll (other networks' files stay)."""
     (
-        latest.select(*UNIFIED_COLUMNS)
+        _rewritten(latest.select(*UNIFIED_COLUMNS), r"^(\\+N)\z", r"\\$1")
         .repartition("network")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -41,4 +49,4 @@ def write_latest_csv(latest: DataFrame, path: str) -> None:
 def read_latest_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every network's latest snapshot, typed by the declared schema (no inference)."""
     rows = spark.read.schema(UNIFIED_DDL).options(**CSV_OPTIONS).csv(path)
-    return rows.select(*[F.col(c) for c in UNIFIED_COLUMNS])
+    return _rewritten(rows, r"^\\(\\+N)\z", "$1").select(*UNIFIED_COLUMNS)

@@ -191,3 +191,50 @@ def weather_readings(responses: DataFrame) -> DataFrame:
         "network", "cycle_ts", chosen.isNull().alias("scrape_error"),
         *[chosen[c].alias(c) for c in WEATHER_FIELDS],
     )
+
+
+def poll_completeness(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Per network poll, the response whose landing completed each part of it.
+
+    Relay datasets are complete with an unbroken run of pages up to the first
+    short one; weather with a valid primary response, or with an invalid one
+    and a fallback response. Only the narrow outcome of parsing is shuffled.
+    """
+    body, offset, landing = strict_json("body"), F.col("page_offset"), F.col("landing")
+    results = F.coalesce(F.size(vget(body, "$.results", "array<variant>")), F.lit(0))
+    page = ["network", "cycle_ts", "feed", "dataset", "page_offset"]
+    read = responses.select(
+        *page,
+        F.struct("response_id", "received_at").alias("landing"),
+        F.when(F.col("feed") == "star", results < page_size).alias("short"),
+        F.when(F.col("feed") == "open_meteo", _primary_reading(body, F.col("http_status")).isNotNull()).alias("usable"),
+    )
+    pages = read.groupBy(*page).agg(F.min(F.struct("landing", "short", "usable")).alias("first")).select(*page, "first.*")
+
+    def listed(dataset: str) -> Column:
+        wanted = (F.col("feed") == "star") & (F.col("dataset") == dataset) & (offset >= 0) & (offset % page_size == 0)
+        return F.collect_list(F.when(wanted, F.struct("page_offset", "landing", "short"))).alias(dataset)
+
+    polls = pages.groupBy("network", "cycle_ts").agg(
+        F.min(F.when(F.col("feed") == "citedia", landing)).alias("parks"),
+        listed("realtime"), listed("topology"),
+        F.min(F.when(F.col("feed") == "open_meteo", F.struct("landing", "usable"))).alias("primary"),
+        F.min(F.when(F.col("feed") == "wttr", landing)).alias("fallback"),
+    )
+
+    def completed(dataset: str) -> Column:
+        last = F.array_min(F.transform(F.filter(dataset, lambda p: p["short"]), lambda p: p["page_offset"]))
+        needed = F.filter(dataset, lambda p: p["page_offset"] <= last)
+        return F.when(F.size(needed) == last / page_size + 1, F.array_max(F.transform(needed, lambda p: p["landing"])))
+
+    primary = F.col("primary.landing")
+    weather = F.when(F.col("primary.usable"), primary).when(primary.isNotNull() & F.col("fallback").isNotNull(), F.greatest(primary, F.col("fallback")))
+    parts = polls.select(
+        "network", "cycle_ts", F.col("parks"), completed("realtime").alias("realtime"), completed("topology").alias("topology"), weather.alias("weather")
+    )
+    names = ["parks", "realtime", "topology", "weather"]
+    complete = F.forall(F.array(*names), lambda p: p.isNotNull())
+    return parts.select(
+        "network", "cycle_ts", *[F.col(n)["response_id"].alias(f"{n}_by") for n in names], complete.alias("complete"),
+        F.when(complete, F.greatest(*names)["received_at"]).alias("completed_at"),
+    )

@@ -17,6 +17,7 @@ from parkflow.functions import timefmt
 from parkflow.operators.common import hours_before
 from parkflow.sources.files import file_store
 from parkflow.sources.feeds import int_absent_zero, is_array, is_object, strict_json, vget
+from parkflow.sources.versioned import VersionedTable
 
 SOURCES = ("citedia", "star", "weather")
 POLL_SECONDS = 900
@@ -106,19 +107,55 @@ def latest_documents(lake: DataFrame) -> DataFrame:
 
 
 def preview(lake: DataFrame, keys: list[str] | None = None, n: int = 5) -> DataFrame:
-    """First ``n`` elements of array documents, or the whole object document."""
+    """First ``n`` elements of array documents, or the whole object document.
+
+    Arrays and objects keep the text they have in the document, so that a
+    number such as ``1.0`` stays as it is written.
+    """
     rows = lake if keys is None else lake.filter(F.col("object_key").isin(list(keys)))
     v = strict_json("body")
-    parsed = rows.select("object_key", v.alias("v"))
+    parsed = rows.select("object_key", "body", v.alias("v"))
+    texts = F.from_json("body", "array<string>")
     arrays = parsed.filter(is_array(F.col("v"))).select(
-        "object_key", F.posexplode(F.slice(vget(F.col("v"), "$", "array<variant>"), 1, n)).alias("position", "e")
-    ).select("object_key", "position", F.lit(True).alias("is_array"), F.to_json("e").alias("item"))
+        "object_key", F.posexplode(F.slice(F.arrays_zip(vget(F.col("v"), "$", "array<variant>").alias("e"), texts.alias("text")), 1, n)).alias("position", "p")
+    ).select(
+        "object_key", "position", F.lit(True).alias("is_array"),
+        F.when(F.schema_of_variant("p.e").isin("STRING", "VOID"), F.to_json("p.e")).otherwise(F.col("p.text")).alias("item"),
+    )
     objects = parsed.filter(is_object(F.col("v"))).select(
-        "object_key", F.lit(0).alias("position"), F.lit(False).alias("is_array"), F.to_json("v").alias("item")
+        "object_key", F.lit(0).alias("position"), F.lit(False).alias("is_array"), F.trim("body").alias("item")
     )
     return arrays.unionByName(objects)
 
 
+def compact(lake: DataFrame, root: str) -> DataFrame:
+    """Store all documents in a few columnar files; return them read back.
+
+    The table below ``root`` is partitioned by ``store`` (``documents``, or
+    ``quarantine`` for unusable ones), date of the key stamp and source. Each
+    run publishes a complete new version, so a repeated run changes nothing.
+    Files are evened out by size: small partitions share a task, and large ones
+    are split.
+    """
+    parts = F.split(F.col("object_key"), "/", 3)
+    source = F.when((F.size(parts) == 3) & F.get(parts, 1).isin(*SOURCES), F.get(parts, 1))
+    doc = F.col("doc")
+    right_type = F.when(F.col("source") == "citedia", is_array(doc)).otherwise(is_object(doc))
+    problem = (
+        F.when(F.col("source").isNull(), "source").when(F.col("key_time").isNull(), "time").when(doc.isNull(), "json").when(~right_type, "type")
+    )
+    judged = lake.select(
+        "object_key", F.when(F.size(parts) > 1, F.get(parts, 0)).alias("network"), source.alias("source"),
+        timefmt.key_time(F.col("object_key")).alias("key_time"), "body", strict_json("body").alias("doc"),
+    ).withColumn("problem", problem).drop("doc")
+    placed = judged.withColumns({
+        "store": F.when(F.col("problem").isNull(), "documents").otherwise("quarantine"), "date": F.to_date("key_time")
+    })
+    layout = ("store", "date", "source")
+    table = VersionedTable(lake.sparkSession, root).write(placed.hint("rebalance", *map(F.col, layout)), layout)
+    return table.select("object_key", "network", "source", "key_time", "problem", "body")
+
+
 def documents(lake: DataFrame, sources: tuple[str, ...] = SOURCES) -> DataFrame:
     """Stamped documents of the given sources: network, source, key_time, object_key, doc (variant).
 

@@ -34,6 +34,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def _new_version() -> str:
+    """A folder name that sorts after those of earlier runs."""
+    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -57,14 +62,44 @@ class VersionedTable:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(path)
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the new version and return it read back from storage."""
-        version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/_v/{version}"
-        df.write.parquet(path)
+        path = f"{self.root}/_v/{_new_version()}"
+        df.write.partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+class DatedTable:
+    """A table in which a run replaces whole dates; no earlier file is touched.
+
+    Every run writes its dates below ``<root>/run=<version>``, partitioned by
+    ``date`` and further columns. Readers take each date from the newest
+    complete run that covers it, chosen by folder names alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: tuple[str, ...] = ("date",)):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_by = partition_by
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write one run and return its rows read back; an empty run hides no date."""
+        path = f"{self.root}/run={_new_version()}"
+        df.write.partitionBy(*self.partition_by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        newest = {}
+        for run in list_children(self.spark, self.root):
+            folders = list_children(self.spark, f"{self.root}/{run}")
+            if "_SUCCESS" in folders:
+                newest |= {name: f"{self.root}/{run}/{name}" for name in folders if name.startswith("date=")}
+        if not newest:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*newest.values())
+        return rows.select(*schema.names)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; others stay as they were."""
     (

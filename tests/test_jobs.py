@@ -43,7 +43,7 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
     cols = Sn.UNIFIED_DDL
     t = dt.datetime(2024, 11, 10, 12, 0, 0, 123456)
     # made-up rows with commas, quotes, line breaks, padding and empty versus NULL text
-    odd = ['a, "quoted"\nline', "  padded  ", "", None, "Hôtel-Dieu"]
+    odd = ['a, "quoted"\nline', "  padded  ", "", None, "Hôtel-Dieu", "\\N", "\\\\N", "a\\N"]
     rows = []
     for i, text in enumerate(odd):
         r = {f.split()[0]: None for f in cols.split(", ")}
