@@ -37,16 +37,22 @@ def sum_or_zero(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("long")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and return it read back: computed once, without lineage."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_position(df: DataFrame, order: list[Column], group_cols: tuple[str, ...] = (), name: str = "position") -> DataFrame:
     """Add a 1-based row position in ``order`` (within ``group_cols`` if given).
 
     A global ``row_number()`` would pull every row into one task. Instead the
     rows are range-partitioned on the ordering, numbered inside each partition
     and shifted by the row counts of the partitions before them; the per
-    partition counts form a table of one row per partition. Positions inside a group are the global position minus the first
-    global position of that group.
+    partition counts form a table of one row per partition. Positions inside a group are
+    the global position minus the first global position of that group.
     """
-    spark = df.sparkSession
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
     ranged = (
         df.repartitionByRange(*keys)
@@ -55,9 +61,7 @@ def with_position(df: DataFrame, order: list[Column], group_cols: tuple[str, ...
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
     )
     # A second evaluation could draw other range bounds, so the numbers are stored.
-    path = run_folder(spark, "positions")
-    ranged.write.parquet(path)
-    ranged = spark.read.schema(ranged.schema).parquet(path)
+    ranged = stored(ranged, "positions")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parkflow.session import run_folder
+from parkflow.operators.common import stored
 from parkflow.sources.feeds import first_response, is_object, strict_json, vget
 
 SERIES = ["network", "feed", "dataset"]
@@ -39,7 +39,6 @@ def field_drift(responses: DataFrame) -> DataFrame:
     records are deep; their fields are named ``parent.child``. Each round
     stores only the objects that the next one opens.
     """
-    spark = responses.sparkSession
     records = feed_records(responses)
     groups = [*SERIES, "day"]
     totals = records.groupBy(*groups).agg(F.count(F.lit(1)).alias("records"))
@@ -52,15 +51,11 @@ def field_drift(responses: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("present"), F.count_if(F.col("type").isNull()).alias("nulls"), F.sort_array(F.collect_set("type")).alias("types")
         )
         found = counted if found is None else found.unionByName(counted)
-        path = run_folder(spark, "nested-records")
         nested = fields.where(is_object(F.col("value"))).select(*groups, F.col("value").alias("record"), F.concat("field", F.lit(".")).alias("prefix"))
-        nested.write.parquet(path)
-        level = spark.read.schema(nested.schema).parquet(path)
+        level = stored(nested, "nested-records")
         if level.isEmpty():
             break
-    path = run_folder(spark, "fields")
-    found.write.parquet(path)
-    found = spark.read.schema(found.schema).parquet(path)
+    found = stored(found, "fields")
     grid = totals.join(found.select(*SERIES, "field").distinct(), SERIES)
     none = F.lit(0).cast("long")
     return grid.join(found, [*groups, "field"], "left").select(

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkflow.operators.common import stored
 from parkflow.operators.components import connected_components
 from parkflow.functions.geo import EARTH_RADIUS_M, haversine_m
 
@@ -132,23 +133,20 @@ def _safe_radius(lat: Column, level: int) -> Column:
 COARSEST_LEVEL = 15
 
 
-def nearest(points: DataFrame, facilities: DataFrame, k: int = 3, checkpoint=None) -> DataFrame:
+def nearest(points: DataFrame, facilities: DataFrame, k: int = 3) -> DataFrame:
     """Exact k nearest eligible facilities per point.
 
     ``points``: request_id, lat, lon, types (array), only_open, hide_full.
     ``facilities``: parking_id, lat, lon, type, is_open, is_full (coerced, placed).
     Returns request_id, rank, parking_id, distance_m (truncated metres).
-    ``checkpoint`` cuts the lineage between cell sizes (defaults to
-    ``DataFrame.checkpoint``).
+    Each round stores the answers found with one cell size; only requests
+    without a final answer go on to larger cells.
     """
-    cut = checkpoint or (lambda df: df.checkpoint())
     pts = points.withColumn("combo", _combo_key(F.col("types"), F.col("only_open"), F.col("hide_full")))
     classes = eligible_classes(pts, facilities)
     totals = classes.groupBy("combo").agg(F.sum("n").alias("eligible"))
-    todo = cut(
-        pts.join(totals, "combo").select("request_id", "lat", "lon", "combo", "eligible")
-    )
-    req_classes = classes.select("combo", "class_key")
+    todo = stored(pts.join(totals, "combo").select("request_id", "lat", "lon", "combo", "eligible"), "open-requests")
+    req_classes = stored(classes.select("combo", "class_key"), "request-classes")
     fac = facilities.select("parking_id", F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"), class_key().alias("class_key"))
     answers = []
     for level in [*range(start_level(facilities, k, COARSEST_LEVEL), COARSEST_LEVEL, 2), COARSEST_LEVEL]:
@@ -176,19 +174,14 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 3, checkpoint=Non
         )
         w = Window.partitionBy("request_id").orderBy("d", "parking_id")
         ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        stats = ranked.groupBy("request_id").agg(
-            F.count(F.lit(1)).alias("found"), F.max("d").alias("d_k"), F.first("lat").alias("lat"), F.first("eligible").alias("eligible")
-        )
-        done = (F.col("found") >= F.least(F.lit(k), F.col("eligible"))) & (
-            (F.col("found") >= F.col("eligible")) | (F.col("d_k") <= _safe_radius(F.col("lat"), level))
-        )
-        if level == COARSEST_LEVEL:
-            done = F.lit(True)
-        resolved = cut(stats.filter(done).select("request_id"))
-        answers.append(ranked.join(resolved, "request_id", "left_semi").select(
+        found = ranked.groupBy("request_id", "lat", "eligible").agg(F.collect_list(F.struct("rank", "parking_id", "d")).alias("hits"), F.max("d").alias("d_k"))
+        n = F.size("hits")
+        done = (n >= F.col("eligible")) | ((n >= k) & (F.col("d_k") <= _safe_radius(F.col("lat"), level)))
+        answered = stored(found.where(F.lit(True) if level == COARSEST_LEVEL else done).select("request_id", "hits"), "answered-requests")
+        answers.append(answered.select("request_id", F.inline("hits")).select(
             "request_id", F.col("rank").cast("int").alias("rank"), "parking_id", F.floor("d").cast("long").alias("distance_m")
         ))
-        todo = cut(todo.join(resolved, "request_id", "left_anti"))
+        todo = stored(todo.join(answered, "request_id", "left_anti"), "open-requests")
     if not answers:
         return points.sparkSession.createDataFrame([], "request_id long, rank int, parking_id string, distance_m long")
     out = answers[0]
@@ -197,14 +190,13 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 3, checkpoint=Non
     return out
 
 
-def nearby_zones(facilities: DataFrame, radius_m: float = 500.0, checkpoint=None) -> DataFrame:
+def nearby_zones(facilities: DataFrame, radius_m: float = 500.0) -> DataFrame:
     """Connected groups of facilities linked by distances of at most ``radius_m``.
 
     Links come from a grid whose cells are at least ``radius_m`` wide, so only
     facilities in neighbouring cells are compared. A zone is a connected
     component of the links, named by its smallest id.
     """
-    cut = checkpoint or (lambda df: df.checkpoint())
     pts = facilities.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("parking_id", "lat", "lon")
     g_lat = math.degrees(radius_m / EARTH_RADIUS_M)
     top = pts.agg(F.max(F.abs("lat"))).first()[0]
@@ -234,6 +226,6 @@ def nearby_zones(facilities: DataFrame, radius_m: float = 500.0, checkpoint=None
         "a", F.col("parking_id").alias("b")
     ).distinct()
     found = connected_components(links).toDF("parking_id", "zone_id")
-    labels = cut(pts.select("parking_id").join(found, "parking_id", "left").withColumn("zone_id", F.coalesce("zone_id", "parking_id")))
+    labels = stored(pts.select("parking_id").join(found, "parking_id", "left").withColumn("zone_id", F.coalesce("zone_id", "parking_id")), "zones")
     sizes = labels.groupBy("zone_id").agg(F.count(F.lit(1)).alias("zone_size"))
     return labels.join(sizes, "zone_id").select("parking_id", "zone_id", "zone_size")
