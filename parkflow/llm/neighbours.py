@@ -13,6 +13,7 @@ more coordinate, so that the nearest point is the largest inner product.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil, sqrt
 
 import numpy as np
@@ -49,32 +50,59 @@ class CellTables:
         weights = CELLS ** np.arange(self.planes[0].shape[1])
         return np.stack([np.clip(np.floor(points @ p / (2 * self.spread)) + CELLS // 2, 0, CELLS - 1).astype(np.int64) @ weights for p in self.planes], axis=1)
 
-    def visited(self, queries: np.ndarray) -> np.ndarray:
-        """For each table, query and cell: whether the query visits the cell."""
-        m = self.planes[0].shape[1]
-        out = np.empty((TABLES, len(queries), CELLS**m), bool)
+    def _success(self, t: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per query and dimension, a neighbour's chance to lie in each interval, and that against the usual share."""
         usual = np.diff(_phi(np.nan_to_num(self.edges / self.spread, posinf=40, neginf=-40)))
         width = sqrt(1 - self.expected**2) * self.spread
-        for t, plane in enumerate(self.planes):
-            centre = self.expected * (queries @ plane)
-            chance, share = np.ones((len(queries), 1)), np.ones(1)
-            for j in range(m):
-                z = np.nan_to_num((self.edges - centre[:, j : j + 1]) / width, posinf=40, neginf=-40)
-                own = np.diff(_phi(z), axis=1)
-                chance = (own[:, :, None] * chance[:, None, :]).reshape(len(queries), -1)
-                share = (usual[:, None] * share[None, :]).ravel()
-            order = np.argsort(-chance / share, axis=1)
+        unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        centre = self.expected * (unit @ self.planes[t][:-1])
+        z = np.nan_to_num((self.edges - centre[:, :, None]) / width, posinf=40, neginf=-40)
+        own = np.diff(_phi(z), axis=2)
+        return own, own / usual
+
+    @staticmethod
+    def _over_cells(each: np.ndarray) -> np.ndarray:
+        """Products over the dimensions, for every cell."""
+        out = np.ones((len(each), 1))
+        for j in range(each.shape[1]):
+            out = (each[:, j, :, None] * out[:, None, :]).reshape(len(each), -1)
+        return out
+
+    def stops(self, queries: np.ndarray) -> np.ndarray:
+        """The estimated success down to which each query visits the cells of each table."""
+        out = np.empty((len(queries), TABLES))
+        for t in range(TABLES):
+            chance, gain = map(self._over_cells, self._success(t, queries))
+            order = np.argsort(-gain, axis=1)
             reached = np.cumsum(np.take_along_axis(chance, order, axis=1), axis=1)
-            before = np.concatenate([np.zeros((len(queries), 1)), reached[:, :-1]], axis=1)
-            np.put_along_axis(out[t], order, before < self.coverage, axis=1)
+            last = np.minimum((reached < self.coverage).sum(axis=1), chance.shape[1] - 1)
+            rows = np.arange(len(queries))
+            out[:, t] = gain[rows, order[rows, last]] * (1 - 1e-9)
         return out
 
+    def visited(self, queries: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each table, query and cell: whether the query visits the cell."""
+        return np.stack([self._over_cells(self._success(t, queries)[1]) >= stops[:, t : t + 1] for t in range(TABLES)])
+
 
 def _matrix(table: pa.Table, name: str) -> np.ndarray:
     column = table.column(name).combine_chunks()
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
+def _with_stops(tables: CellTables):
+    """Plan each query's visits once, before it meets the blocks of the index."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = pa.Table.from_batches([batch.slice(at, 256)])
+                stops = pa.array(tables.stops(_matrix(part, "vector")).tolist(), pa.list_(pa.float64()))
+                yield from part.append_column("stops", stops).combine_chunks().to_batches()
+
+    return compute
+
+
 def _search(tables: CellTables, k: int, scale: float):
     """Compare one block of queries with one block of the index."""
 
@@ -86,8 +114,7 @@ def _search(tables: CellTables, k: int, scale: float):
         scaled = vectors * scale
         rest = np.sqrt(np.maximum(0, 1 - np.square(scaled).sum(axis=1, keepdims=True)))
         cells = tables.cells(np.hstack([scaled, rest]))
-        unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        visited = tables.visited(np.hstack([unit, np.zeros((len(unit), 1))]))
+        visited = tables.visited(queries, _matrix(left, "stops"))
         found = []
         for i, own in enumerate(query_ids):
             near = np.zeros(len(ids), bool)
@@ -133,11 +160,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, expected:
     def dealt(df: DataFrame, own: int, other: int, names: tuple[str, str]) -> DataFrame:
         """Each row goes to its own block and meets every block of the other side."""
         block = F.pmod(F.xxhash64("vec_id"), F.lit(own)).cast("int")
-        return df.select(block.alias(names[0]), F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias(names[1]), "vec_id", "vector")
+        return df.select(block.alias(names[0]), F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias(names[1]), *df.columns)
 
-    asked = dealt(rows.where("asks"), blocks[0], blocks[1], ("query_block", "index_block"))
-    index = dealt(rows, blocks[1], blocks[0], ("index_block", "query_block"))
     tables = CellTables(usual["size"], expected, coverage)
+    planned = rows.where("asks").select("vec_id", "vector").mapInArrow(_with_stops(tables), "vec_id long, vector array<double>, stops array<double>")
+    asked = dealt(planned, blocks[0], blocks[1], ("query_block", "index_block"))
+    index = dealt(rows.select("vec_id", "vector"), blocks[1], blocks[0], ("index_block", "query_block"))
     pair = ["query_block", "index_block"]
     found = asked.groupBy(*pair).cogroup(index.groupBy(*pair)).applyInArrow(_search(tables, k, 1 / sqrt(usual["square"])), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
