@@ -93,3 +93,34 @@ def test_nearest_vectors_recall_and_odd_vectors(spark):
     assert hits / (20 * len(got)) >= 0.9
     assert [got[60][r][0] for r in range(1, 21)] == [i for i in range(50, 71) if i != 60] or got[60][1][1] > points[50] @ points[50]
     assert nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def nearest_ids(spark, points, asks):
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest_vectors(vectors, asks).collect():
+        got.setdefault(r["query_id"], set()).add(r["vec_id"])
+    return got
+
+
+def true_nearest(points, q):
+    scores = points @ points[q]
+    scores[q] = -np.inf
+    return set(np.argsort(-scores)[: min(20, len(points) - 1)].tolist())
+
+
+def test_nearest_vectors_of_uneven_norms(spark):
+    points = np.random.default_rng(2).normal(size=(2000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    one_long, spread = points.copy(), points * np.random.default_rng(3).lognormal(0, 0.5, (2000, 1))
+    one_long[7] *= 5
+    for case in (one_long, spread):
+        got = nearest_ids(spark, case, F.col("vec_id") % 20 == 0)
+        assert len(got) == 100 and all(len(found) == 20 for found in got.values())
+        assert sum(len(found & true_nearest(case, q)) for q, found in got.items()) / 2000 >= 0.9
+
+
+def test_nearest_vectors_of_tiny_tables(spark):
+    for n in (2, 15, 30):
+        points = np.random.default_rng(n).normal(size=(n, 64))
+        assert nearest_ids(spark, points, F.lit(True)) == {q: true_nearest(points, q) for q in range(n)}
