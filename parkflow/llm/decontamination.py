@@ -4,7 +4,7 @@ Texts are rewritten as templates in which numbers, units and names are typed
 placeholders. Windows of a few template words are hashed and joined with the
 benchmark's. A question whose numbers or names were swapped still has the same
 template; it counts as the same question only if each original value was
-replaced by one new value throughout.
+replaced by one new value throughout. Windows copied word for word always count.
 """
 
 from __future__ import annotations
@@ -43,22 +43,28 @@ def _template_hash(word: Column) -> Column:
 
 
 def template_windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key, at, digest, word`` for every window of a text's template.
+    """``key, at, digest, literal, word`` for every window of a text's template.
 
-    ``word`` is the window's first word as it stands in the text. Windows are
-    hashed by joining hashes of neighbouring halves. Texts shorter than a
-    window have none: phrases so short recur by chance.
+    ``literal`` is the hash of the window's words and ``word`` the first of
+    them, as they stand in the text. Windows are hashed by joining hashes of
+    neighbouring halves. Texts shorter than a window have none: phrases so
+    short recur by chance.
     """
     lists = texts.select(key, _words(F.col("text")).alias("word"))
-    lists = lists.select(key, "word", F.transform("word", _template_hash).alias("digest"))
+    hashes = ("digest", "literal")
+    lists = lists.select(key, "word", F.transform("word", _template_hash).alias("digest"), F.transform("word", lambda w: F.xxhash64(w)).alias("literal"))
     width = 1
     while width < WINDOW:
-        ahead = F.slice("digest", width + 1, F.greatest(F.size("digest") - width, F.lit(0)))
-        pairs = F.zip_with("digest", ahead, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-        lists = lists.select(key, "word", pairs.alias("digest"))
+        lists = lists.select(key, "word", *(_joined(h, width).alias(h) for h in hashes))
         width *= 2
-    rows = lists.select(key, F.posexplode(F.arrays_zip("digest", "word")).alias("at", "window"))
-    return rows.select(key, "at", "window.digest", "window.word").where("digest is not null")
+    rows = lists.select(key, F.posexplode(F.arrays_zip(*hashes, "word")).alias("at", "window"))
+    return rows.select(key, "at", "window.*").where("digest is not null")
+
+
+def _joined(hashes: str, width: int) -> Column:
+    """Hashes of windows twice as wide; null where the text ends too early."""
+    ahead = F.slice(hashes, width + 1, F.greatest(F.size(hashes) - width, F.lit(0)))
+    return F.zip_with(hashes, ahead, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_windows: int = 6) -> DataFrame:
@@ -67,28 +73,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_windows: int = 6)
     Returns ``doc_id, item_id, windows, share, changed``: the item's windows
     found in the document, their share of all its windows, and whether any
     value differs. Needed are ``least_windows`` windows, or all of a shorter
-    item. Values are compared within one alignment of document and item, so
-    two variants of a question in one document do not disturb each other. Only
-    values that start a window are compared, so not those in an item's last
-    words. Null texts contain nothing.
+    item. Windows with changed values count if each old value has one new value
+    within the alignment of document and item, so two variants of a question in
+    one document do not disturb each other. Only values that start a window are
+    compared, so not those in an item's last words. Null texts contain nothing.
     """
     value = F.when(F.col("word").rlike(VALUE), F.col("word")).alias("item_value")
     windows = template_windows(benchmark.where("item_id is not null"), "item_id")
-    items = stored(windows.select("item_id", F.col("at").alias("item_at"), "digest", value), "benchmark-windows")
+    items = stored(windows.select("item_id", F.col("at").alias("item_at"), "digest", F.col("literal").alias("item_literal"), value), "benchmark-windows")
     n = items.count()
     found = template_windows(docs.where("doc_id is not null"), "doc_id").join(F.broadcast(items) if n <= BROADCAST_WINDOWS else items, "digest")
     pair = ["doc_id", "item_id"]
     swap = F.when(F.col("item_value").isNotNull(), F.struct("item_value", F.col("word").alias("value")))
+    same = F.col("literal") == F.col("item_literal")
     aligned = found.groupBy(*pair, (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.collect_set(swap).alias("swaps")
+        F.collect_set("item_at").alias("places"), F.collect_set(F.when(same, F.col("item_at"))).alias("copied"),
+        F.collect_set(swap).alias("swaps"), F.max(~same).alias("changed"),
     )
-    old, new = F.array_distinct("swaps.item_value"), F.array_distinct("swaps.value")
-    consistent = aligned.where((F.size("swaps") == F.size(old)) & (F.size("swaps") == F.size(new)))
+    consistent = F.size("swaps") == F.size(F.array_distinct("swaps.item_value"))
+    counted = aligned.withColumn("places", F.when(consistent, F.col("places")).otherwise(F.col("copied"))).where(F.size("places") > 0)
     sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("all"))
-    hits = consistent.groupBy(*pair).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("windows"),
-        F.max(F.exists("swaps", lambda s: s["item_value"] != s["value"])).alias("changed"),
-    )
+    hits = counted.groupBy(*pair).agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("windows"), F.max("changed").alias("changed"))
     return hits.join(sizes, "item_id").where(F.col("windows") >= F.least(F.lit(least_windows), "all")).select(
         *pair, "windows", (F.col("windows") / F.col("all")).alias("share"), "changed"
     )

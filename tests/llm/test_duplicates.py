@@ -74,6 +74,18 @@ def test_changed_benchmark_question(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == 0 and contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def leaks(spark, items, texts):
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"], r["changed"]) for r in contaminated(documents(spark, list(enumerate(texts))), benchmark).collect()}
+
+
+def test_benchmark_question_with_uneven_changes(spark):
+    """The questions are made up; one copy changes one of two equal numbers, one makes two numbers equal."""
+    long = f"{prose(20, 1)} 12 {prose(20, 2)} 12 {prose(20, 3)}"
+    fruit = "there were 3 apples and 5 pears in the old basket on the table by the door"
+    assert leaks(spark, [long, fruit], [long.replace(" 12 ", " 13 ", 1), fruit.replace("3", "5")]) == {(0, 0, True), (1, 1, True)}
+
+
 def test_nearest_vectors_recall_and_odd_vectors(spark):
     points = np.random.default_rng(1).normal(size=(3000, 16)).round(3)
     points[50:90] = points[50]
