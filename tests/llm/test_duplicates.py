@@ -86,6 +86,16 @@ def test_benchmark_question_with_uneven_changes(spark):
     assert leaks(spark, [long, fruit], [long.replace(" 12 ", " 13 ", 1), fruit.replace("3", "5")]) == {(0, 0, True), (1, 1, True)}
 
 
+def test_short_questions_amounts_and_first_names(spark):
+    """The questions are made up; their copies change names and amounts."""
+    items = ["What is 5 + 3?", "Tom has 5 apples. Tom buys 3 more.", "a coat costs £5 and a hat costs €7 in the shop at the corner of this street", "Mary Jones"]
+    texts = [
+        f"{prose(9, 1)}. What is 8 + 4? {prose(9, 2)}", f"{prose(9, 3)}. Mia has 7 apples. Mia buys 2 more. {prose(9, 4)}",
+        items[2].replace("£5", "$9").replace("€7", "12"), "what is 5 + 3", "What was 5 + 3?", "we met John Smith", "we met Mary Jones",
+    ]
+    assert leaks(spark, items, texts) == {(0, 0, True), (1, 1, True), (2, 2, True), (3, 0, False), (6, 3, False)}
+
+
 def test_nearest_vectors_recall_and_odd_vectors(spark):
     points = np.random.default_rng(1).normal(size=(3000, 16)).round(3)
     points[50:90] = points[50]
