@@ -33,12 +33,17 @@ SWAP_COST, COLLAPSE_COST, KEEP_SIGN_COST, BREAK_COST = 1.0, 0.5, 6.0, 2.0
 
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+€])(?:[ ._*\-](?:[^\W_]|[@$!|+€])){2,}(?![^\W_])")
 STRETCHED = re.compile(r"[^\W_]*([^\W\d_])\1\1[^\s]*")
-SWAPPED = re.compile(r"(?<![^\s])[^\W\d_]*[0134578@$!|+€9](?=[^\s]*[^\W\d_])[^\s]*")
+# After a quote, bracket or hyphen, a letter must follow in the same run of letters,
+# digits and signs: so each part of a token is searched once.
+SWAPPED = re.compile(
+    r"(?:(?<![^\s])[^\W\d_]*[0134578@$!|+€9](?=[^\s]*[^\W\d_])"
+    r"|(?<![^\W_])(?<![@$!|+€])[^\W\d_]*[0134578@$!|+€9](?=(?:[^\W_]|[@$!|+€])*[^\W\d_]))[^\s]*"
+)
 TRIPLE, SIGN = re.compile(r"([^\W\d_])\1\1"), re.compile(r"[0134578@$!|+€9]")
 WORD = re.compile(r"[^\W\d_]+")
 RUNS = re.compile(r"(.)\1*", re.S)
 GAP = " ._*-"
-LONGEST_DISGUISE = 40
+LONGEST_REMEMBERED = 40
 
 # Character classes of the model: 0 is anything but a letter, then a-z, the
 # accented Latin-1 letters, and one class for every other letter.
@@ -123,10 +128,10 @@ class Restorer:
 
     def decode(self, token: str) -> str:
         """Viterbi search; a state is the last two characters read."""
-        best = {(0, 0): (0.0, "")}
+        best: dict = {(0, 0): (0.0, None)}
         for readings in [*self.lattice(token), [(" ", 0.0)]]:
             ahead: dict = {}
-            for (a, b), (cost, text) in best.items():
+            for (a, b), (cost, before) in best.items():
                 for string, charge in readings:
                     x, y, total = a, b, cost + charge
                     for c in string:
@@ -134,20 +139,25 @@ class Restorer:
                         total += float(self.cost[x, y, code])
                         x, y = y, code
                     if (x, y) not in ahead or total < ahead[x, y][0]:
-                        ahead[x, y] = (total, text + string)
+                        ahead[x, y] = (total, (before, string))
             best = ahead
-        return min(best.values())[1].strip()
+        read, link = [], min(best.values(), key=lambda state: state[0])[1]
+        while link:
+            link, string = link
+            read.append(string)
+        return "".join(reversed(read)).strip()
 
     def _plain(self, found: re.Match) -> str:
         token = found[0]
-        if len(token) > LONGEST_DISGUISE:
-            return re.sub(r"(.)\1\1+", r"\1", token)
-        if token not in self.known:
+        if token in self.known:
+            return self.known[token]
+        body = token.rstrip("!|+.,;:?*%&#$\"')")
+        plain = self.decode(body) if body else token
+        if len(token) <= LONGEST_REMEMBERED:
             if len(self.known) > 100_000:
                 self.known.clear()
-            body = token.rstrip("!|+.,;:?*%&#$\"')")
-            self.known[token] = self.decode(body) if body else token
-        return self.known[token]
+            self.known[token] = plain
+        return plain
 
     def restore(self, text: str) -> str:
         """Lower-cased text with every disguised token spelt out."""

@@ -62,7 +62,8 @@ def test_disguised_toxic_words(spark):
             words[7 + i % 20] = ["idiot", "worthless"][i // 2 % 2]
         rows.append((i, " ".join(words)))
         labels.append((i, toxic))
-    hidden = ["1d10t", "i d i o t", "i.d.i.o.t", "idiooooot", "IDIOT!!", "w0rthless"]
+    hidden = ["1d10t", "i d i o t", "i.d.i.o.t", "idiooooot", "IDIOT!!", "w0rthless", '"1d10t"', "(1d10t)", "ti-1d10t"]
+    hidden.append(" ".join(f"{prose(4, 3)} idiot {prose(4, 4)}".replace(" ", "")))
     docs = documents(spark, rows + [(500 + i, f"{prose(20, i)} {w} {prose(20, i + 9)}") for i, w in enumerate(hidden)] + [(600, prose(90, 777)), *ODD])
     model = fit_toxicity_model(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     got = {r["doc_id"]: r["predicted"] for r in score_toxicity(docs, model).collect()}
