@@ -8,10 +8,12 @@ result as Parquet and reads it back for the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parkflow.llm.corpus import documents, stored
 from parkflow.llm.decontamination import without_benchmark
 from parkflow.llm.duplicates import without_near_duplicates
+from parkflow.llm.encoding import count_tokens
 from parkflow.llm.jobs import sequence_digests
 from parkflow.llm.language import UNDETERMINED, fit_language_model, identify_language
 from parkflow.llm.mixing import mix_sources
@@ -38,7 +40,8 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Repeat documents of small sources, at most twice each, to even out the mix."""
-    return mix_sources(docs).select(*docs.columns)
+    counted = stored(count_tokens(docs, docs.columns), "token-counts")
+    return mix_sources(counted, F.col("n_tokens")).select(*docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

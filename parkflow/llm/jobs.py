@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parkflow.llm.corpus import documents, key_remainder
+from parkflow.llm.corpus import documents, key_remainder, stored
 from parkflow.llm.decontamination import contaminated
 from parkflow.llm.duplicates import near_duplicates
+from parkflow.llm.encoding import count_tokens
 from parkflow.llm.language import fit_language_model, identify_language
 from parkflow.llm.mixing import mix_sources
 from parkflow.llm.neighbours import nearest_vectors
@@ -60,7 +61,8 @@ def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     """The reading plan that evens out the sources without repeating any more than twice."""
-    mixed = mix_sources(documents(spark, table_dir))
+    counted = stored(count_tokens(documents(spark, table_dir), ["doc_id", "source"]), "token-counts")
+    mixed = mix_sources(counted, F.col("n_tokens"))
     return mixed.select("doc_id", "source", "mix_pass", "mix_position")
 
 

@@ -92,3 +92,11 @@ def test_pipeline_decisions(spark, scratch):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     got = {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()}
     assert got == {*range(20), 31, 905, 906}
+
+
+def test_mix_stage_counts_tokens(spark):
+    """Both sources have as many characters, but not as many tokens."""
+    rows = [(i, "the house and the garden " * 8, "en", "words") for i in range(40)] + [(100 + i, "7 " * 100, "en", "digits") for i in range(40)]
+    mixed = corpus_pipeline.mixed(spark, documents(spark, rows), "")
+    reads = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert reads["digits"] == 40 and reads["words"] > 60
