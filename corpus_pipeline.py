@@ -23,9 +23,15 @@ from parkflow.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without a letter go."""
-    judged = identify_language(docs, fit_language_model(docs))
-    return judged.where(judged["lang_pred"] != UNDETERMINED).select(*docs.columns)
+    """Tell the language of unlabelled documents; texts without a letter go.
+
+    If no document is labelled there is nothing to learn from, and languages stay unknown.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
+    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -100,3 +100,13 @@ def test_mix_stage_counts_tokens(spark):
     mixed = corpus_pipeline.mixed(spark, documents(spark, rows), "")
     reads = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert reads["digits"] == 40 and reads["words"] > 60
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(i, prose(60, i, lang), lang) for i, lang in enumerate(["en", "fr"] * 30)]
+    unlabelled = documents(spark, [(i, t, None) for i, t, _ in rows] + ODD[:4])
+    kept = corpus_pipeline.known_language(spark, unlabelled.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.count() == 60
+    half = documents(spark, [(i, t, lang if i < 40 else None) for i, t, lang in rows])
+    told = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, half, "").collect()}
+    assert sum(told[i] == lang for i, _, lang in rows) >= 58
