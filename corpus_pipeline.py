@@ -1,8 +1,9 @@
 """From raw documents to training records, in five stages.
 
 Each stage takes ``(spark, docs, table_dir)`` and returns a DataFrame; all but
-the last return the columns of ``documents``. ``run`` writes each stage's
-result as Parquet and reads it back for the next one.
+the last return the columns of ``documents``, and the source mix adds the order
+in which they are to be read. ``run`` writes each stage's result as Parquet and
+reads it back for the next one.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from parkflow.llm.records import read_sequences, write_records
 from parkflow.session import run_folder
 from parkflow.sources.tables import read_table
 
+READING_ORDER = ["mix_position", "mix_pass"]
+
 
 def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Tell the language of unlabelled documents; texts without a letter go.
@@ -47,13 +50,13 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFr
 def mixed(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Repeat documents of small sources, at most twice each, to even out the mix."""
     counted = stored(count_tokens(docs, docs.columns), "token-counts")
-    return mix_sources(counted, F.col("n_tokens")).select(*docs.columns)
+    return mix_sources(counted, F.col("n_tokens")).select(*docs.columns, *READING_ORDER)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Write the token records; a document that is read twice has two records."""
+    """Write the token records in reading order; a document that is read twice has two."""
     folder = run_folder(spark, "training-records")
-    write_records(docs, folder)
+    write_records(docs, folder, order=[*READING_ORDER, "doc_id"])
     return sequence_digests(read_sequences(spark, folder))
 
 

@@ -10,7 +10,7 @@ A data file is a run of records::
 All numbers are little-endian. Token ids take 2 bytes when the vocabulary
 allows, else 4. The index file beside it holds each record's byte position (8
 bytes each), so a reader can fetch records in any order. The manifest, a
-Parquet table, lists the files in document order with their numbers of records
+Parquet table, lists the files in the order of their records, with their numbers of records
 and tokens; files of failed task attempts are not in it.
 """
 
@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parkflow.llm.corpus import texts_of
 from parkflow.llm.encoding import shared_definition, worker_encoder
@@ -74,12 +75,12 @@ def read_at(store: FileStore, file: str, numbers: Iterable[int]) -> Iterator[byt
             yield read_frame(data)
 
 
-def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
-    """Encode ``doc_id, text`` into ``folder`` in ascending ``doc_id`` order; return the manifest.
+def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 2, order: list[str] | None = None) -> DataFrame:
+    """Encode ``doc_id, text`` into ``folder`` in ascending order of ``order``; return the manifest.
 
-    Every document ends with ``end_id``; a null text is an empty one, and null
-    ids come first. Rows that share an id stay together. The manifest has one
-    row per file.
+    The default order is that of ``doc_id``. Every document ends with
+    ``end_id``; a null text is an empty one, and nulls come first in the order.
+    Rows that share its values stay together. The manifest has one row per file.
     """
     spark = docs.sparkSession
     definition, store = shared_definition(spark, tokenizer_path), file_store(spark, folder)
@@ -109,9 +110,11 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = Non
         yield pa.RecordBatch.from_pylist([{"file": name, "first_doc": first, "width": encoder.width, "records": records, "tokens": tokens}], schema=_WRITTEN)
 
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
-    ordered = docs.selectExpr("cast(doc_id as long) doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    order = order or ["doc_id"]
+    keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *(c for c in order if c != "doc_id"))
+    ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Partitions, and so the collected rows, are in the order of their ranges.
     files = ordered.mapInArrow(write, MANIFEST.rpartition(",")[0]).collect()
-    files.sort(key=lambda r: (r["first_doc"] is not None, r["first_doc"]))
     rows, start = [], 0
     for r in files:
         rows.append((*r, start))

@@ -110,3 +110,9 @@ def test_unlabelled_documents_stay(spark):
     half = documents(spark, [(i, t, lang if i < 40 else None) for i, t, lang in rows])
     told = {r["doc_id"]: r["lang"] for r in corpus_pipeline.known_language(spark, half, "").collect()}
     assert sum(told[i] == lang for i, _, lang in rows) >= 58
+
+
+def test_records_follow_the_mix(spark):
+    docs = documents(spark, [(i, prose(30, i), "en", "a" if i < 200 else "b") for i in range(400)])
+    records = corpus_pipeline.encoded(spark, corpus_pipeline.mixed(spark, docs, ""), "").orderBy("start").collect()
+    assert {r["doc_id"] for r in records} == set(range(400)) and 60 < sum(r["doc_id"] < 200 for r in records[:200]) < 140
