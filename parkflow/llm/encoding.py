@@ -2,6 +2,8 @@
 
 The tokenizer drops white space and never joins two words, so a text's ids are
 the ids of its words in turn. Each task encodes a word once and keeps its ids.
+Added tokens such as an end-of-text mark are found in the text as it stands, also
+inside a word, and are words of their own.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import types as T
 from parkflow.llm.corpus import map_texts, texts_of
 
 WORD = re.compile(r"[^ \t-\r]+")
+# Put before an added token; half a surrogate pair, which no text holds.
+ADDED = "\ud800"
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 1_300_000, 40
 
 
@@ -32,9 +36,18 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, bytes] = {}
+        # Added tokens are taken out of the texts first; what looks like one after lower-casing is text.
+        self.tokenizer.encode_special_tokens = True
+        self.added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.added_pattern = re.compile("|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
+        self.known: dict[str, bytes] = {ADDED + t: np.array([i], f"<u{self.width}").tobytes() for t, i in self.added.items()}
+
+    def _words(self, text: str) -> list[str]:
+        for token in self.added:
+            if token in text:
+                return WORD.findall(self.added_pattern.sub(f" {ADDED}\\g<0> ", text))
+        return WORD.findall(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes.
@@ -42,7 +55,7 @@ class WordEncoder:
         The first words met stay known for good, which keeps the frequent ones;
         once the memory is full, other words are encoded for this call only.
         """
-        words = [WORD.findall(t) for t in texts]
+        words = [self._words(t) for t in texts]
         coded = self._encode_new([w for w in set().union(*words) if w not in self.known])
         if len(self.known) < REMEMBERED_WORDS:
             self.known.update((w, c) for w, c in coded.items() if len(w) <= LONGEST_REMEMBERED)

@@ -17,12 +17,11 @@ from parkflow.llm.records import CorruptRecord, read_at, read_sequences, write_r
 from parkflow.sources.files import file_store
 from tests.llm.rows import ODD, documents, prose
 
-TEXTS = ["It's 12.5 km, isn't it? ΣΑΣ İ. été x\x1cy", "<|endoftext|> ab,cd., ...", *(t for _, t in ODD)]
+TEXTS = ["It's 12.5 km, isn't it? ΣΑΣ İ. été x\x1cy", "<|endoftext|> ab,cd., ...", "a<|endoftext|>b <|startoftext|>. <|ENDOFTEXT|> <|endoftext|", *(t for _, t in ODD)]
 
 
 def test_records_round_trip(spark, scratch):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     docs = documents(spark, [(i * 7, t) for i, t in enumerate(TEXTS)] + [(None, "no id"), (3, "a"), (3, "b")])
     manifest = write_records(docs, f"{scratch}/records")
     rows = sorted(read_sequences(spark, f"{scratch}/records").collect(), key=lambda r: r["start"])
