@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkflow.llm.clustering import cluster_vectors
 from parkflow.llm.corpus import documents, key_remainder, stored
 from parkflow.llm.decontamination import contaminated
 from parkflow.llm.duplicates import near_duplicates
@@ -18,6 +19,7 @@ from parkflow.llm.encoding import count_tokens
 from parkflow.llm.language import fit_language_model, identify_language
 from parkflow.llm.mixing import mix_sources
 from parkflow.llm.neighbours import nearest_vectors
+from parkflow.llm.packing import pack, token_pieces
 from parkflow.llm.passages import repeated_passages
 from parkflow.llm.quality import classify_quality
 from parkflow.llm.records import read_sequences, write_records
@@ -86,3 +88,13 @@ def document_copies(spark: SparkSession, table_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth one."""
     return nearest_vectors(read_table(spark, table_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def packed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Where each document's tokens stand in as few training sequences of 4096 as can be."""
+    return pack(token_pieces(documents(spark, table_dir)))
+
+
+def vector_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sixteen clusters of the embeddings, in whole numbers."""
+    return cluster_vectors(read_table(spark, table_dir, "embeddings"))
