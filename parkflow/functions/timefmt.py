@@ -1,6 +1,6 @@
 """Wall-clock conversion, display labels and lake key stamps.
 
-Every function assumes the session time zone is UTC (see ``session.use_utc``);
+Every function assumes the session time zone is UTC (see ``session.prepare_session``);
 grouping is always done on UTC instants and converted afterwards, because two
 instants share one local time when the clocks go back.
 """

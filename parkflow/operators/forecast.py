@@ -13,7 +13,7 @@ weekday-hour means) with Spark ML's k-means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.functions import timefmt
@@ -82,8 +82,14 @@ def forecast(facts: DataFrame, weather: DataFrame, parkings: DataFrame, horizon_
 
 
 def _faded_mean(hours: DataFrame, keys: list[str], days: float, name: str) -> DataFrame:
-    """Mean of ``free`` per ``keys`` in which a value's weight fades over ``days``."""
-    weight = F.exp(-F.col("age") / days)
+    """Mean of ``free`` per ``keys`` in which a value's weight fades over ``days``.
+
+    Ages count from the newest value of each group: that changes no mean, and
+    the weights of a group that ended long ago do not vanish together.
+    """
+    weight = F.exp((F.min("age").over(Window.partitionBy(*keys)) - F.col("age")) / days)
+    hours = hours.select(*keys, "free", weight.alias("weight"))
+    weight = F.col("weight")
     return hours.groupBy(*keys).agg((F.sum(weight * F.col("free")) / F.sum(weight)).alias(name))
 
 

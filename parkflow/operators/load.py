@@ -70,10 +70,10 @@ def fact_rows(snapshot: DataFrame) -> DataFrame:
     rows = loadable(snapshot).select(
         "parking_id", "snapshot_time",
         F.col("free_spaces").cast("int"), F.col("occupied_spaces").cast("int"), F.col("total_spaces").cast("int"),
-        F.col("occupancy_rate").cast("decimal(5,1)"), "is_open", "is_critical", "is_full", "status",
+        F.col("occupancy_rate").try_cast("decimal(5,1)"), "is_open", "is_critical", "is_full", "status",
         F.col("free_ev").cast("int"), F.col("free_carpool").cast("int"), F.col("free_pmr").cast("int"),
-        F.col("temperature_c").cast("decimal(4,1)"), F.col("humidity_pct").cast("int"),
-        F.col("wind_speed_kmh").cast("decimal(5,1)"), F.col("weather_description").alias("weather_desc"),
+        F.col("temperature_c").try_cast("decimal(4,1)"), F.col("humidity_pct").cast("int"),
+        F.col("wind_speed_kmh").try_cast("decimal(5,1)"), F.col("weather_description").alias("weather_desc"),
     )
     others = [c for c in APPENDED_FACT_COLUMNS if c not in ("parking_id", "snapshot_time")]
     # one fact per key; repeated topology records make identical copies
@@ -99,8 +99,8 @@ def new_facts(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
 def weather_fact_rows(readings: DataFrame, home_network: str) -> DataFrame:
     return readings.filter(F.col("network") == home_network).select(
         F.col("cycle_ts").alias("scraped_at"),
-        F.col("temperature_c").cast("decimal(4,1)"), F.col("humidity_pct").cast("int"),
-        F.col("wind_speed_kmh").cast("decimal(5,1)"), "wind_direction", "weather_description",
+        F.col("temperature_c").try_cast("decimal(4,1)"), F.col("humidity_pct").cast("int"),
+        F.col("wind_speed_kmh").try_cast("decimal(5,1)"), "wind_direction", "weather_description",
         F.col("scrape_error").cast("boolean"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkflow.functions import status as S
-from parkflow.sources.feeds import int_absent_zero, int_or_zero, present, vget
+from parkflow.sources.feeds import int_absent_zero, int_or_zero, present, vget, whole_number
 
 UNIFIED_COLUMNS = [
     "network", "parking_id", "name", "source", "type", "lat", "lon", "total_spaces", "free_spaces",
@@ -76,7 +76,7 @@ def relay_rows(realtime: DataFrame, topology: DataFrame, default_city: str = DEF
         int_absent_zero(r, "$.jrdinfopmr").alias("free_pmr"),
         int_absent_zero(r, "$.capacitepmr").alias("total_pmr"),
         int_absent_zero(r, "$.nbascenseur").alias("elevators_total"),
-        vget(r, "$.nbascenseurdispo", "double").cast("int").alias("elevators_available"),
+        whole_number(r, "$.nbascenseurdispo").alias("elevators_available"),
     )
     t = F.col("item")
     adresse = vget(t, "$.adresse", "string")
@@ -92,7 +92,7 @@ def relay_rows(realtime: DataFrame, topology: DataFrame, default_city: str = DEF
 
 
 def with_kpis(rows: DataFrame) -> DataFrame:
-    occupied = (F.col("total_spaces") - F.col("free_spaces")).cast("int")
+    occupied = F.try_subtract("total_spaces", "free_spaces")
     return rows.withColumn("occupied_spaces", occupied).withColumns({
         "occupancy_rate": S.occupancy_rate(F.col("occupied_spaces"), F.col("total_spaces")),
         "is_critical": S.is_critical(F.col("free_spaces"), F.col("is_open")),

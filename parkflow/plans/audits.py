@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from parkflow.operators import fields, forecast
 from parkflow.plans.facts import dedup_facts
 from parkflow.plans.pipeline import lake_snapshot
-from parkflow.session import run_folder, use_utc
+from parkflow.session import run_folder, prepare_session
 from parkflow.sources import feeds, lake
 from parkflow.sources.tables import Tables
 
 
 def _tables(spark: SparkSession, table_dir: str) -> Tables:
-    use_utc(spark)
+    prepare_session(spark)
     return Tables(spark, table_dir)
 
 

@@ -15,7 +15,7 @@ from parkflow.operators import analytics as A
 from parkflow.operators import display as D
 from parkflow.operators import warehouse as W
 from parkflow.operators.common import DEFAULT_AS_OF
-from parkflow.session import run_folder, use_utc
+from parkflow.session import run_folder, prepare_session
 from parkflow.sources.tables import Tables
 from parkflow.sources.versioned import VersionedTable
 
@@ -23,7 +23,7 @@ AsOf = str | _dt.datetime
 
 
 def _tables(spark: SparkSession, table_dir: str) -> Tables:
-    use_utc(spark)
+    prepare_session(spark)
     return Tables(spark, table_dir)
 
 

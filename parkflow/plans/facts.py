@@ -10,13 +10,13 @@ from parkflow.operators import quality as Q
 from parkflow.operators import rollup as R
 from parkflow.operators import sequences as Sq
 from parkflow.operators import warehouse as W
-from parkflow.session import run_folder, use_utc
+from parkflow.session import run_folder, prepare_session
 from parkflow.sources.tables import ALL_TABLES, Tables
 from parkflow.sources.versioned import DatedTable, VersionedTable
 
 
 def _tables(spark: SparkSession, table_dir: str) -> Tables:
-    use_utc(spark)
+    prepare_session(spark)
     return Tables(spark, table_dir)
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from parkflow.functions.geo import haversine_m
 from parkflow.operators import geo as G
 from parkflow.operators import warehouse as W
-from parkflow.session import ensure_checkpoint_dir, run_folder, use_utc
+from parkflow.session import ensure_checkpoint_dir, run_folder, prepare_session
 from parkflow.sources.tables import Tables
 
 
 def _tables(spark: SparkSession, table_dir: str) -> Tables:
-    use_utc(spark)
+    prepare_session(spark)
     ensure_checkpoint_dir(spark)
     return Tables(spark, table_dir)
 

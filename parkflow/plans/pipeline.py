@@ -20,7 +20,7 @@ from parkflow.operators import rollup as R
 from parkflow.operators import snapshot as Sn
 from parkflow.operators import warehouse as W
 from parkflow.operators.common import DEFAULT_AS_OF
-from parkflow.session import run_folder, use_utc
+from parkflow.session import run_folder, prepare_session
 from parkflow.sources import feeds as Fd
 from parkflow.sources import lake as Lk
 from parkflow.sources.csv import read_latest_csv, write_latest_csv
@@ -35,7 +35,7 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def _tables(spark: SparkSession, table_dir: str) -> Tables:
-    use_utc(spark)
+    prepare_session(spark)
     return Tables(spark, table_dir)
 
 

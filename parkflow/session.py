@@ -19,9 +19,14 @@ from pyspark.sql import SparkSession
 WORKSPACE_CONF = "parkflow.workspace"
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All time arithmetic in this package is defined on UTC instants."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+# Time arithmetic is defined on UTC instants; of a key repeated in a JSON object the last value counts.
+RESULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Make the settings that results depend on."""
+    for key, value in RESULT_SETTINGS.items():
+        spark.conf.set(key, value)
 
 
 def workspace(spark: SparkSession) -> str:
@@ -63,7 +68,7 @@ def build_session(app_name: str = "parkflow", master: str | None = None, **conf:
     if master:
         builder = builder.master(master)
     defaults = {
-        "spark.sql.session.timeZone": "UTC",
+        **RESULT_SETTINGS,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -41,14 +41,25 @@ def json_null(v: Column, path: str) -> Column:
     return F.coalesce(F.is_variant_null(vget(v, path, "variant")), F.lit(False))
 
 
+def number(v: Column, path: str) -> Column:
+    """Finite number, also when written as text; anything else is NULL."""
+    x = vget(v, path, "double")
+    return F.when(F.abs(x) < float("inf"), x)
+
+
+def whole_number(v: Column, path: str) -> Column:
+    """Number without its fraction; NULL if it is none or beyond the integer range."""
+    return number(v, path).try_cast("int")
+
+
 def int_absent_zero(v: Column, path: str) -> Column:
     """Integer field: absent is 0, JSON null stays NULL."""
-    return F.when(~present(v, path), F.lit(0)).otherwise(vget(v, path, "double").cast("int"))
+    return F.when(~present(v, path), F.lit(0)).otherwise(whole_number(v, path))
 
 
 def int_or_zero(v: Column, path: str) -> Column:
     """Integer field: absent or null is 0."""
-    return F.coalesce(vget(v, path, "double").cast("int"), F.lit(0))
+    return F.coalesce(whole_number(v, path), F.lit(0))
 
 
 def is_object(v: Column) -> Column:
@@ -121,22 +132,17 @@ def relay_records(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
 
 def _primary_reading(v: Column, status: Column) -> Column:
     cur = vget(v, "$.current", "variant")
-    t = vget(cur, "$.temperature_2m", "double")
-    h = vget(cur, "$.relative_humidity_2m", "double")
-    w = vget(cur, "$.wind_speed_10m", "double")
-    d = vget(cur, "$.wind_direction_10m", "double")
-    c = vget(cur, "$.weather_code", "double")
+    t, w = number(cur, "$.temperature_2m"), number(cur, "$.wind_speed_10m")
+    h, d, c = (whole_number(cur, f"$.{name}") for name in ("relative_humidity_2m", "wind_direction_10m", "weather_code"))
     d_ok = ~present(cur, "$.wind_direction_10m") | d.isNotNull()
     c_ok = ~present(cur, "$.weather_code") | c.isNotNull()
     valid = (status == 200) & is_object(cur) & t.isNotNull() & h.isNotNull() & w.isNotNull() & d_ok & c_ok
-    d0 = F.coalesce(d, F.lit(0.0))
-    c0 = F.coalesce(c, F.lit(0.0))
     reading = F.struct(
         round_binary_half_even(t, 1).alias("temperature_c"),
-        h.cast("int").alias("humidity_pct"),
+        h.alias("humidity_pct"),
         round_binary_half_even(w, 1).alias("wind_speed_kmh"),
-        F.concat(d0.cast("int").cast("string"), F.lit("°")).alias("wind_direction"),
-        weather_code_label(c0).alias("weather_description"),
+        F.concat(F.coalesce(d, F.lit(0)).cast("string"), F.lit("°")).alias("wind_direction"),
+        weather_code_label(F.coalesce(c, F.lit(0))).alias("weather_description"),
     )
     return F.when(F.coalesce(valid, F.lit(False)), reading)
 
@@ -145,7 +151,7 @@ def _number_or_zero(v: Column, path: str) -> tuple[Column, Column]:
     """(value, ok): absent, null or '' is 0.0; anything else must parse as a number."""
     raw = vget(v, path, "string")
     empty = raw.isNull() | (raw == "")
-    num = vget(v, path, "double")
+    num = number(v, path)
     return F.when(empty, F.lit(0.0)).otherwise(num), empty | num.isNotNull()
 
 
@@ -155,14 +161,13 @@ def _fallback_reading(v: Column, status: Column) -> Column:
     t, t_ok = _number_or_zero(cc, "$.temp_C")
     w, w_ok = _number_or_zero(cc, "$.windspeedKmph")
     h_raw = vget(cc, "$.humidity", "string")
-    h_num = vget(cc, "$.humidity", "double")
-    humidity = F.when(h_raw.isNull() | (h_num == 0), F.lit(None).cast("int")).otherwise(h_num.cast("int"))
-    h_ok = h_raw.isNull() | h_num.isNotNull()
+    h = whole_number(cc, "$.humidity")
+    h_ok = h_raw.isNull() | h.isNotNull()
     desc = vget(cc, "$.weatherDesc[0].value", "string")
     valid = (status == 200) & (F.coalesce(F.size(conds), F.lit(0)) > 0) & is_object(cc) & t_ok & w_ok & h_ok
     reading = F.struct(
         t.alias("temperature_c"),
-        humidity.alias("humidity_pct"),
+        F.when(number(cc, "$.humidity") != 0, h).alias("humidity_pct"),
         w.alias("wind_speed_kmh"),
         vget(cc, "$.winddir16Point", "string").alias("wind_direction"),
         F.nullif(desc, F.lit("")).alias("weather_description"),

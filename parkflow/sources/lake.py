@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from parkflow.functions import timefmt
 from parkflow.operators.common import hours_before
 from parkflow.sources.files import file_store
-from parkflow.sources.feeds import int_absent_zero, is_array, is_object, strict_json, vget
+from parkflow.sources.feeds import int_absent_zero, is_array, is_object, strict_json, vget, whole_number
 from parkflow.sources.versioned import VersionedTable
 
 SOURCES = ("citedia", "star", "weather")
@@ -178,7 +178,7 @@ def weather_history(lake: DataFrame, as_of: str | _dt.datetime, hours: float = 2
         "network",
         F.col("key_time").alias("scraped_at"),
         vget(d, "$.temperature_c", "double").alias("temperature_c"),
-        vget(d, "$.humidity_pct", "double").cast("int").alias("humidity_pct"),
+        whole_number(d, "$.humidity_pct").alias("humidity_pct"),
         vget(d, "$.wind_speed_kmh", "double").alias("wind_speed_kmh"),
         vget(d, "$.weather_description", "string").alias("weather_description"),
     )
@@ -246,7 +246,7 @@ def snapshot_inputs(lake: DataFrame, poll_seconds: int = POLL_SECONDS) -> dict[s
     weather = weather_docs.select(
         "network", "cycle_ts",
         field("$.temperature_c", "double").alias("temperature_c"),
-        field("$.humidity_pct", "double").cast("int").alias("humidity_pct"),
+        F.when(~failed, whole_number(d, "$.humidity_pct")).alias("humidity_pct"),
         field("$.wind_speed_kmh", "double").alias("wind_speed_kmh"),
         field("$.wind_direction", "string").alias("wind_direction"),
         field("$.weather_description", "string").alias("weather_description"),

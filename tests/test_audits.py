@@ -94,6 +94,16 @@ def test_backtest_learns_from_the_past_only(spark, small_dir):
     assert got.select(*columns).exceptAll(changed.select(*columns)).isEmpty()
 
 
+def test_forecast_of_a_site_silent_for_years(spark):
+    """A made-up facility: two readings years ago, one on the day of the forecast."""
+    times = [dt.datetime(2020, 1, 1, 5), dt.datetime(2022, 6, 1, 5), dt.datetime(2024, 11, 10, 5), dt.datetime(2024, 11, 10, 7)]
+    rows = spark.createDataFrame([("p", t, n) for t, n in zip(times, (10, 30, 70, 80))], "parking_id string, snapshot_time timestamp, free_spaces int")
+    got = backtest(rows, "2024-11-10 00:00:00").orderBy("hour_bucket").collect()
+    assert [(r["actual_free"], r["naive_free"]) for r in got] == [(70, None), (80, None)]
+    # Six o'clock in Paris was last seen in the winter of 2020; eight o'clock never, so it takes the facility's mean.
+    assert [round(r["predicted_free"], 3) for r in got] == [10, 30]
+
+
 def test_reconciled_layers_match_their_sources(spark, tiny_dir):
     got = audits.storage_reconciliation(spark, tiny_dir)
     assert got.where("in_feed and in_lake and in_warehouse or not (in_feed or in_lake or in_warehouse)").isEmpty()

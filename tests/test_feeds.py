@@ -8,8 +8,10 @@ import json
 from pyspark.sql import functions as F
 
 from parkflow.functions import timefmt
-from parkflow.operators.load import upsert_dimension
+from parkflow.operators.load import fact_rows, upsert_dimension
+from parkflow.plans.pipeline import lake_snapshot, snapshot_from_responses
 from parkflow.sources import feeds as Fd
+from parkflow.sources import lake
 
 T0 = dt.datetime(2024, 11, 10, 12, 0)
 SCHEMA = "response_id long, network string, cycle_ts timestamp, received_at timestamp, feed string, dataset string, page_offset int, http_status int, body string"
@@ -75,3 +77,35 @@ def test_dimension_keeps_first_attributes(spark):
     assert (row["name"], row["lat"], row["total_spaces"], row["address"]) == ("B", None, 12, "x")
     twice = upsert_dimension(once, snap).first()
     assert tuple(twice) == tuple(row)
+
+
+def test_odd_values_stop_no_job(spark):
+    """Made-up bodies with numbers beyond the integer range, NaN and repeated keys."""
+    centre = '{"parks":[{"id":"a","id":"b","parkInformation":{"max":3000000000,"free":"NaN"}},{"id":"c","parkInformation":{"max":-2147483648,"free":5}}]}'
+    items = Fd.centre_items(responses(spark, [("citedia", "parks", 0, 200, centre)])).orderBy("position").collect()
+    assert [(r["id"], r["max"], r["free"]) for r in items] == [("b", None, None), ("c", -(2**31), 5)]
+
+    def primary(**changed):
+        return ("open_meteo", "current", 0, 200, json.dumps({"current": {"temperature_2m": 5.0, "relative_humidity_2m": 80, "wind_speed_10m": 3.0} | changed}))
+
+    wttr = {"temp_C": "7", "humidity": "NaN", "windspeedKmph": "1"}
+    for bad in ({"relative_humidity_2m": 3e9}, {"temperature_2m": "NaN"}, {"weather_code": 1e10}, {"wind_direction_10m": "Infinity"}):
+        for humidity, failed in (("NaN", True), ("3000000000", True), ("81.9", False)):
+            rows = [primary(**bad), ("wttr", "current", 0, 200, json.dumps({"current_condition": [wttr | {"humidity": humidity}]}))]
+            out = Fd.weather_readings(responses(spark, rows)).first()
+            assert (out["scrape_error"], out["humidity_pct"]) == (failed, None if failed else 81)
+
+    relay = json.dumps({"results": [{"idparc": "r", "capacitesoliste": 2147483647, "jrdinfosoliste": -5, "nbascenseurdispo": 1e300}]})
+    rows = responses(spark, [("citedia", "parks", 0, 200, centre), ("star", "realtime", 0, 200, relay), primary(temperature_2m=123456.0)])
+    coords = spark.createDataFrame([], "parking_id string, lat double, lon double")
+    loaded = {r["parking_id"]: r for r in fact_rows(snapshot_from_responses(rows, coords)).collect()}
+    assert loaded["r"]["occupied_spaces"] is None and loaded["b"]["total_spaces"] == 0 and loaded["c"]["temperature_c"] is None
+
+
+def test_odd_lake_documents_stop_no_job(spark):
+    bodies = {"citedia": '[{"id":"a","id":"b","max":3000000000}]', "star": '{"realtime":[{"idparc":"r","jrdinfosoliste":"NaN"}],"topology":[]}', "weather": '{"humidity_pct":3000000000}'}
+    objects = spark.createDataFrame([(f"n/{s}/{s}_20241110_120000.json", b) for s, b in bodies.items()], "object_key string, body string")
+    assert sorted((r["parking_id"], r["max"], r["free"]) for r in lake.parking_history(objects, "2024-11-11", 24).collect()) == [("b", None, 0), ("r", 0, None)]
+    assert lake.weather_history(objects, "2024-11-11", 24).first()["humidity_pct"] is None
+    snapshot, readings = lake_snapshot(objects, spark.createDataFrame([], "parking_id string, lat double, lon double"))
+    assert snapshot.count() == 2 and readings.first()["humidity_pct"] is None
