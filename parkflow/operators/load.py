@@ -27,44 +27,50 @@ def quarantined(snapshot: DataFrame) -> DataFrame:
     return snapshot.filter(F.col("parking_id").isNull() | (F.col("parking_id") == ""))
 
 
-def upsert_dimension(parkings: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The dimension after loading ``snapshot`` poll by poll in time order.
+def facility_changes(snapshot: DataFrame) -> DataFrame:
+    """What the polls of ``snapshot`` say of each facility: ``parking_id, first, last``.
 
-    The batch is reduced to one row per facility (first-poll attributes,
-    newest-poll name and capacity) before it meets the dimension, and rows
-    are chosen by presence on each side of a full outer join.
+    ``first`` holds the place attributes of its earliest poll and ``last`` the
+    name and capacity of its newest one, each led by the poll's time.
     """
-    batch = loadable(snapshot).groupBy("parking_id").agg(
-        F.min_by(F.struct("source", "type", "lat", "lon", "address", "city"), F.col("snapshot_time")).alias("_first"),
-        F.max_by(F.struct("name", "total_spaces"), F.col("snapshot_time")).alias("_last"),
-        F.max("snapshot_time").alias("_seen"),
-        F.lit(True).alias("_in_batch"),
+    return loadable(snapshot).groupBy("parking_id").agg(
+        F.min(F.struct("snapshot_time", "source", "type", "lat", "lon", "address", "city")).alias("first"),
+        F.max(F.struct("snapshot_time", "name", F.col("total_spaces").cast("int").alias("total_spaces"))).alias("last"),
     )
+
+
+def merged_changes(changes: DataFrame, more: DataFrame) -> DataFrame:
+    """The changes of two sets of polls together, in whatever order they were loaded."""
+    return changes.unionByName(more).groupBy("parking_id").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+
+def changed_dimension(parkings: DataFrame, changes: DataFrame) -> DataFrame:
+    """The dimension after loading the polls behind ``changes`` one by one in time order.
+
+    A new facility takes everything from its first poll; a known one keeps its
+    place attributes. Rows are chosen by presence on each side of the join.
+    """
     dim = parkings.select(*DIMENSION_COLUMNS).withColumn("_in_dim", F.lit(True))
-    j = dim.join(batch, "parking_id", "full_outer")
-    in_dim = F.coalesce(F.col("_in_dim"), F.lit(False))
-    in_batch = F.coalesce(F.col("_in_batch"), F.lit(False))
+    j = dim.join(changes, "parking_id", "full_outer")
+    known, changed = F.col("_in_dim").isNotNull(), F.col("last").isNotNull()
 
     def kept(c: str):
-        return F.when(in_dim, F.col(c)).otherwise(F.col(f"_first.{c}"))
+        return F.when(known, F.col(c)).otherwise(F.col(f"first.{c}")).alias(c)
 
-    def updated(c: str, batch_value):
-        return F.when(in_batch, batch_value).otherwise(F.col(c))
+    def updated(c: str, newest: str):
+        return F.when(changed, F.col(f"last.{newest}")).otherwise(F.col(c)).alias(c)
 
     return j.select(
-        "parking_id",
-        updated("name", F.col("_last.name")).alias("name"),
-        kept("source").alias("source"),
-        kept("type").alias("type"),
-        kept("lat").cast("double").alias("lat"),
-        kept("lon").cast("double").alias("lon"),
-        updated("total_spaces", F.col("_last.total_spaces")).cast("int").alias("total_spaces"),
-        kept("address").alias("address"),
-        kept("city").alias("city"),
-        updated("last_seen", F.col("_seen")).alias("last_seen"),
+        "parking_id", updated("name", "name"), kept("source"), kept("type"), kept("lat"), kept("lon"),
+        updated("total_spaces", "total_spaces"), kept("address"), kept("city"), updated("last_seen", "snapshot_time"),
     )
 
 
+def upsert_dimension(parkings: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The dimension after loading ``snapshot`` poll by poll in time order."""
+    return changed_dimension(parkings, facility_changes(snapshot))
+
+
 def fact_rows(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows in the fact table's columns and types (one row per key of the input)."""
     rows = loadable(snapshot).select(

@@ -19,13 +19,14 @@ from parkflow.operators import load as L
 from parkflow.operators import rollup as R
 from parkflow.operators import snapshot as Sn
 from parkflow.operators import warehouse as W
-from parkflow.operators.common import DEFAULT_AS_OF
+from parkflow.operators.common import DEFAULT_AS_OF, stored
 from parkflow.session import run_folder, prepare_session
 from parkflow.sources import feeds as Fd
 from parkflow.sources import lake as Lk
 from parkflow.sources.csv import read_latest_csv, write_latest_csv
 from parkflow.sources.fallback import first_available
 from parkflow.sources.tables import FACT_SCHEMA, PARKINGS_SCHEMA, Tables
+from parkflow.sources.versioned import path_exists
 from parkflow.sources.warehouse_store import WarehouseStore
 
 log = logging.getLogger(__name__)
@@ -176,15 +177,26 @@ def csv_scan(spark: SparkSession, table_dir: str, root: str | None = None) -> Da
 
 # --- loading ---------------------------------------------------------------
 
-def materialise(df: DataFrame, path: str) -> DataFrame:
-    """Write once, read back: several sinks then share one computed input."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def load_dimension(store: WarehouseStore, snapshot: DataFrame) -> None:
+    """Bring the dimension to where loading all polls so far in time order would have left it."""
+    changes, before = L.facility_changes(snapshot), store.facility_changes()
+    changes = store.write_facility_changes(changes if before is None else L.merged_changes(before, changes))
+    store.write_parkings(L.changed_dimension(store.first_parkings(), changes))
+
+
+def publish_latest(snapshot: DataFrame, path: str) -> None:
+    """Write each network's newest poll as CSV, unless a newer one is published already."""
+    spark, latest = snapshot.sparkSession, Sn.latest_poll(snapshot)
+    if path_exists(spark, path):
+        # One row per network, stored because the files that it comes from are replaced.
+        published = stored(read_latest_csv(spark, path).groupBy("network").agg(F.max("snapshot_time").alias("_published")), "published-polls")
+        latest = latest.join(published, "network", "left").where("_published is null or snapshot_time >= _published").drop("_published")
+    write_latest_csv(latest, path)
 
 
 def load_snapshot(store: WarehouseStore, snapshot: DataFrame, readings: DataFrame | None, home_network: str, report: SinkReport, tag: str) -> DataFrame:
     """Dimension first, then facts, then the home network's weather; returns appended facts."""
-    report.run("parkings", lambda: store.write_parkings(L.upsert_dimension(store.parkings(), snapshot)))
+    report.run("parkings", lambda: load_dimension(store, snapshot))
     report.run("quarantine", lambda: store.quarantine(L.quarantined(snapshot), tag))
     appended = report.run("availability_snapshots", lambda: store.append_facts(L.new_facts(snapshot, store.facts())))
     if readings is not None:
@@ -198,7 +210,7 @@ def warehouse_load(spark: SparkSession, table_dir: str, root: str | None = None)
     """Upsert the dimension and append new facts from the unified snapshot; returns the dimension."""
     root = root or run_folder(spark, "warehouse_load")
     store = WarehouseStore(spark, table_dir, f"{root}/warehouse")
-    snapshot = materialise(unified_snapshot_rows(spark, table_dir), f"{root}/snapshot")
+    snapshot = stored(unified_snapshot_rows(spark, table_dir), "snapshot")
     load_snapshot(store, snapshot, None, HOME_NETWORK, SinkReport(), "feeds")
     return store.parkings()
 
@@ -218,15 +230,15 @@ def run_cycle(spark: SparkSession, responses: DataFrame, coords: DataFrame, stor
     report = SinkReport(best_effort)
     items = Fd.centre_items(responses)
     records = Fd.relay_records(responses)
-    readings = materialise(Fd.weather_readings(responses), f"{root}/readings")
+    readings = stored(Fd.weather_readings(responses), "weather-readings")
     report.run("lake_citedia", lambda: Lk.run_write(Lk.write_objects(centre_documents(items, feed_polls(responses, "citedia")), f"{root}/lake")))
     report.run("lake_star", lambda: Lk.run_write(Lk.write_objects(relay_documents(records, feed_polls(responses, "star")), f"{root}/lake")))
     report.run("lake_weather", lambda: Lk.run_write(Lk.write_objects(weather_documents(readings), f"{root}/lake")))
     snapshot = Sn.unified_snapshot(
         items, records.filter(F.col("dataset") == "realtime"), records.filter(F.col("dataset") == "topology"), readings, coords
     )
-    snapshot = materialise(snapshot, f"{root}/snapshot")
-    report.run("latest_csv", lambda: write_latest_csv(Sn.latest_poll(snapshot), f"{root}/latest_csv"))
+    snapshot = stored(snapshot, "snapshot")
+    report.run("latest_csv", lambda: publish_latest(snapshot, f"{root}/latest_csv"))
     appended = load_snapshot(store, snapshot, readings, home_network, report, "feeds")
     return appended, report
 
@@ -273,8 +285,7 @@ def lake_replay_backfill(spark: SparkSession, table_dir: str, root: str | None =
     t = _tables(spark, table_dir)
     store = WarehouseStore(spark, table_dir, f"{root}/warehouse")
     snapshot, readings = lake_snapshot(t.lake_objects, t.centre_coordinates)
-    snapshot = materialise(snapshot, f"{root}/snapshot")
-    readings = materialise(readings, f"{root}/readings")
+    snapshot, readings = stored(snapshot, "snapshot"), stored(readings, "weather-readings")
     return load_snapshot(store, snapshot, readings, home_network, SinkReport(), "lake")
 
 

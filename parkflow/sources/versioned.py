@@ -40,9 +40,13 @@ def _new_version() -> str:
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str):
+    """See the module. With ``keep``, of the versions written by this object only the newest so many stay."""
+
+    def __init__(self, spark: SparkSession, root: str, keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._own: list[str] = []
 
     def _versions(self) -> list[str]:
         done = []
@@ -66,6 +70,10 @@ class VersionedTable:
         """Write ``df`` as the new version and return it read back from storage."""
         path = f"{self.root}/_v/{_new_version()}"
         df.write.partitionBy(*partition_by).parquet(path)
+        self._own.append(path)
+        while self.keep and len(self._own) > self.keep:
+            fs, old = _fs(self.spark, self._own.pop(0))
+            fs.delete(old, True)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
