@@ -1,13 +1,11 @@
-"""Place lookup, nearest available facility and walking-distance zones.
-
-Nearest-facility search never pairs every request with every facility.
-Facilities are bucketed in a grid; a request looks at the 3 x 3 cells around
-it and is answered once its k-th hit lies closer than any point outside those
-cells can be. Requests not answered at one cell size move on to cells twice
-as large; at the coarsest size the cells cover the globe, so every request
-ends with an exact answer. Candidates are matched to a request by facility
-class (type, open, full) as well as by cell, so only facilities that pass the
-request's filters are ever paired with it.
+"""Place lookup, nearest available facility, detours and walking-distance zones.
+
+Nearest-facility search never pairs every request with every facility. Places
+are cells of a grid that halves its cell size from level to level. Each request
+uses the finest level at which its own cell holds enough facilities for its
+filters, and from that the level whose 3 x 3 cells around it are sure to hold the
+nearest ones. Towns so get small cells and open country large ones, and every
+request is answered exactly in one pass.
 """
 
 from __future__ import annotations
@@ -19,9 +17,14 @@ from pyspark.sql import functions as F
 
 from parkflow.operators.common import stored
 from parkflow.operators.components import connected_components
+from parkflow.operators.sequences import time_bucket, with_neighbour, with_running_max
+from parkflow.operators.warehouse import deduplicate_facts
 from parkflow.functions.geo import EARTH_RADIUS_M, haversine_m
 
-BASE_LEVEL_CELLS = 2 ** 16  # cells around the equator at the finest level (about 600 m)
+FINEST_CELLS = 2 ** 16  # cells around the equator at level 0 (about 600 m each)
+FINEST_DEGREES = 360.0 / FINEST_CELLS
+# At this level a cell and its neighbours cover the globe.
+COARSEST_LEVEL = 15
 ALL_TYPES = "*"
 
 
@@ -92,45 +95,73 @@ def class_key() -> Column:
     return F.to_json(F.struct(F.col("type").alias("t"), F.col("is_open").alias("o"), F.col("is_full").alias("f")))
 
 
-def start_level(facilities: DataFrame, k: int, max_level: int) -> int:
-    """The largest cell size at which a facility shares its cell with about ``k`` others.
-
-    The mean is taken over facilities, not over the map, so that it is the
-    towns that decide and not the empty land between them.
-    """
-    cells = F.array(*[F.struct(F.lit(level).alias("level"), *_cell_cols(F.col("lat"), F.col("lon"), level)) for level in range(max_level + 1)])
-    filled = facilities.select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    crowds = filled.groupBy("cell.level").agg((F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("crowd")).collect()
-    return max((r["level"] for r in crowds if r["crowd"] <= 2 * k + 2), default=0)
-
+def _finest_cell(lat: Column, lon: Column) -> tuple[Column, Column]:
+    """Row and column of a point's cell at level 0; shifted right by n bits, they name its cell at level n."""
+    cy = F.floor((lat + 90.0) / FINEST_DEGREES).cast("long")
+    return cy.alias("cy"), F.pmod(F.floor((lon + 180.0) / FINEST_DEGREES).cast("long"), F.lit(FINEST_CELLS)).alias("cx")
 
-def _cells(level: int):
-    cells_lon = BASE_LEVEL_CELLS >> level
-    g = 360.0 / cells_lon
-    return g, cells_lon
 
-
-def _cell_cols(lat: Column, lon: Column, level: int) -> tuple[Column, Column]:
-    g, n = _cells(level)
-    cy = F.floor((lat + 90.0) / g).cast("long")
-    cx = F.pmod(F.floor((lon + 180.0) / g).cast("long"), F.lit(n))
-    return cy, cx
+def _cell_reach(lat: Column, level: Column) -> Column:
+    """Metres that two points of one cell can be apart at most, one of them at ``lat``."""
+    side = F.lit(FINEST_DEGREES) * F.pow(F.lit(2.0), level)
+    widest = F.cos(F.radians(F.greatest(F.abs(lat) - side, F.lit(0.0))))
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(F.lit(1.0), F.pow(F.sin(F.radians(side / 2)), 2) * (1 + F.cos(F.radians(lat)) * widest))))
 
 
 def _safe_radius(lat: Column, level: int) -> Column:
     """Metres within which every facility lies in the 3 x 3 cells around a point at ``lat``."""
-    g, n = _cells(level)
-    g_rad = math.radians(g)
-    along_meridian = F.lit(EARTH_RADIUS_M * g_rad)
-    if n <= 3:
+    if level == COARSEST_LEVEL:
+        return F.lit(float("inf"))
+    side = FINEST_DEGREES * 2**level
+    along_meridian = F.lit(EARTH_RADIUS_M * math.radians(side))
+    if FINEST_CELLS >> level <= 3:
         return along_meridian
-    phi = F.radians(F.least(F.abs(lat) + 2 * g, F.lit(90.0)))
-    across = 2 * EARTH_RADIUS_M * F.asin(F.cos(phi) * math.sin(g_rad / 2))
-    return F.least(along_meridian, across)
+    phi = F.radians(F.least(F.abs(lat) + 2 * side, F.lit(90.0)))
+    return F.least(along_meridian, 2 * EARTH_RADIUS_M * F.asin(F.cos(phi) * math.sin(math.radians(side) / 2)))
 
 
-# At this level a cell and its neighbours cover the globe, so every answer is final.
-COARSEST_LEVEL = 15
+def _with_level(points: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Add the level at which the cells around each point hold its ``k`` nearest members.
+
+    Levels are looked up once for each populated cell and filter combination,
+    however many requests come from there. Where no cell holds ``k`` members
+    there are few, and the coarsest level takes them all.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(COARSEST_LEVEL))).alias("level")
+    cell = ["combo", "level", F.expr("shiftright(cy, level)").alias("ly"), F.expr("shiftright(cx, level)").alias("lx")]
+    keys = ["combo", "level", "ly", "lx"]
+    crowds = members.groupBy("combo", "cy", "cx").agg(F.count(F.lit(1)).alias("n")).select("*", levels).select(*cell, "n")
+    full = crowds.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") >= k).select(*keys)
+    places = points.select("combo", "cy", "cx").distinct()
+    found = places.select("*", levels).select("*", *cell[2:]).join(full, keys, "left_semi").groupBy("combo", "cy", "cx").agg(F.min("level").alias("own"))
+    # The k nearest lie no farther than the point's own cell reaches.
+    reach = _cell_reach(F.col("lat"), F.col("own"))
+    level = F.coalesce(*[F.when(_safe_radius(F.col("lat"), n) >= reach, n) for n in range(COARSEST_LEVEL)], F.lit(COARSEST_LEVEL))
+    return points.join(found, ["combo", "cy", "cx"], "left").withColumn("level", level).drop("own")
+
+
+def closest(points: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """The exact ``k`` closest members of each point's combination: ``request_id, rank, parking_id, d``.
+
+    ``points``: request_id, lat, lon, combo. ``members``: combo, parking_id, lat,
+    lon. ``d`` is in metres; ties go to the smaller id.
+    """
+    cell = _finest_cell(F.col("lat"), F.col("lon"))
+    members = members.select("combo", "parking_id", F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"), *cell)
+    placed = stored(_with_level(points.select("request_id", "lat", "lon", "combo", *cell), members, k), "placed-requests")
+    around = F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y in (-1, 0, 1) for x in (-1, 0, 1)])
+    columns = F.expr(f"shiftright({FINEST_CELLS}, level)")
+    probes = F.array_distinct(F.transform(around, lambda o: F.struct(
+        (F.expr("shiftright(cy, level)") + o["y"]).alias("ly"), F.pmod(F.expr("shiftright(cx, level)") + o["x"], columns).alias("lx")
+    )))
+    asked = placed.select("request_id", "lat", "lon", "combo", "level", F.inline(probes))
+    used = placed.select("combo", "level").distinct()
+    held = members.join(used, "combo").withColumns({"ly": F.expr("shiftright(cy, level)"), "lx": F.expr("shiftright(cx, level)")})
+    pairs = asked.join(held, ["combo", "level", "ly", "lx"]).select(
+        "request_id", "parking_id", haversine_m(F.col("lat"), F.col("lon"), F.col("f_lat"), F.col("f_lon")).alias("d")
+    )
+    order = Window.partitionBy("request_id").orderBy("d", "parking_id")
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def nearest(points: DataFrame, facilities: DataFrame, k: int = 3) -> DataFrame:
@@ -139,55 +170,80 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 3) -> DataFrame:
     ``points``: request_id, lat, lon, types (array), only_open, hide_full.
     ``facilities``: parking_id, lat, lon, type, is_open, is_full (coerced, placed).
     Returns request_id, rank, parking_id, distance_m (truncated metres).
-    Each round stores the answers found with one cell size; only requests
-    without a final answer go on to larger cells.
     """
     pts = points.withColumn("combo", _combo_key(F.col("types"), F.col("only_open"), F.col("hide_full")))
-    classes = eligible_classes(pts, facilities)
-    totals = classes.groupBy("combo").agg(F.sum("n").alias("eligible"))
-    todo = stored(pts.join(totals, "combo").select("request_id", "lat", "lon", "combo", "eligible"), "open-requests")
-    req_classes = stored(classes.select("combo", "class_key"), "request-classes")
-    fac = facilities.select("parking_id", F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"), class_key().alias("class_key"))
-    answers = []
-    for level in [*range(start_level(facilities, k, COARSEST_LEVEL), COARSEST_LEVEL, 2), COARSEST_LEVEL]:
-        if todo.isEmpty():
-            break
-        g, n = _cells(level)
-        cy, cx = _cell_cols(F.col("lat"), F.col("lon"), level)
-        offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-        probe = todo.select(
-            "request_id", "lat", "lon", "combo", "eligible",
-            F.explode(offsets).alias("dy"), cy.alias("_cy"), cx.alias("_cx"),
-        ).select(
-            "*", F.explode(offsets).alias("dx")
-        ).select(
-            "request_id", "lat", "lon", "combo", "eligible",
-            (F.col("_cy") + F.col("dy")).alias("cy"),
-            F.pmod(F.col("_cx") + F.col("dx"), F.lit(n)).alias("cx"),
-        ).dropDuplicates(["request_id", "cy", "cx"])
-        probe = probe.join(req_classes, "combo")
-        fcy, fcx = _cell_cols(F.col("f_lat"), F.col("f_lon"), level)
-        fac_cells = fac.withColumn("cy", fcy).withColumn("cx", fcx)
-        pairs = probe.join(fac_cells, ["class_key", "cy", "cx"]).select(
-            "request_id", "lat", "eligible", "parking_id",
-            haversine_m(F.col("lat"), F.col("lon"), F.col("f_lat"), F.col("f_lon")).alias("d"),
+    classes = eligible_classes(pts, facilities).select("combo", "class_key")
+    members = stored(facilities.withColumn("class_key", class_key()).join(classes, "class_key").select("combo", "parking_id", "lat", "lon"), "eligible-facilities")
+    return closest(pts, members, k).select("request_id", F.col("rank").cast("int").alias("rank"), "parking_id", F.floor("d").cast("long").alias("distance_m"))
+
+
+def availability_changes(facts: DataFrame) -> DataFrame:
+    """``parking_id, since, available``: each facility's readings at which its availability changed."""
+    seen = deduplicate_facts(facts.select("parking_id", "snapshot_time", "id", "is_open", "is_full")).select(
+        "parking_id", "snapshot_time", (F.coalesce("is_open", F.lit(False)) & ~F.coalesce("is_full", F.lit(False))).alias("available")
+    )
+    rows = with_neighbour(seen, "parking_id", "snapshot_time", ["available"], time_bucket(F.col("snapshot_time")), "prev", "before")
+    changed = F.col("before").isNull() | (F.col("before.available") != F.col("available"))
+    return rows.where(changed).select("parking_id", F.col("snapshot_time").alias("since"), "available")
+
+
+def available_at(moments: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add ``available`` as it was at each row's ``at``; NULL before the facility's first reading.
+
+    Moments and changes are read as one sequence per facility and day, in which
+    the newest change so far counts, one at the very moment included.
+    """
+    others = [c for c in moments.columns if c != "parking_id"]
+    asked = moments.select("parking_id", F.struct(F.col("at").alias("time"), F.lit(1).alias("asks")).alias("_at"), F.struct(*others).alias("_row"))
+    known = changes.select("parking_id", F.struct(F.col("since").alias("time"), F.lit(0).alias("asks")).alias("_at"), F.struct("since", "available").alias("_state"))
+    rows = with_running_max(
+        asked.unionByName(known, allowMissingColumns=True), "parking_id", "_at", F.col("_state"), time_bucket(F.col("_at.time")), "_newest", inclusive=True
+    )
+    return rows.where("_at.asks = 1").select("parking_id", "_row.*", F.col("_newest.available").alias("available"))
+
+
+def detours(points: DataFrame, facilities: DataFrame, changes: DataFrame, first_look: int = 16) -> DataFrame:
+    """How much farther than the closest facility the closest available one was at the time of each search.
+
+    ``points``: request_id, lat, lon, types, requested_at. ``facilities``:
+    parking_id, lat, lon, type. ``changes`` is of ``availability_changes``. A
+    facility counts from its first reading on. Requests meet their closest
+    facilities first; only those that find none available look at sixteen times
+    as many, until they have seen all that their types admit.
+    """
+    seen = changes.groupBy("parking_id").agg(F.min("since").alias("first"))
+    types = points.select(F.array_sort(F.array_distinct("types")).alias("types")).distinct().withColumn("combo", F.to_json("types"))
+    admitted = types.select("combo", F.explode(F.when(F.size("types") == 0, F.array(F.lit(None).cast("string"))).otherwise(F.col("types"))).alias("wanted"), (F.size("types") == 0).alias("any"))
+    placed = facilities.where("lat is not null and lon is not null").join(seen, "parking_id")
+    keyed = placed.withColumn("wanted", F.col("type")).where("wanted is not null").withColumn("any", F.lit(False)).unionByName(
+        placed.withColumns({"wanted": F.lit(None).cast("string"), "any": F.lit(True)})
+    )
+    same = (keyed["any"] == admitted["any"]) & keyed["wanted"].eqNullSafe(admitted["wanted"])
+    members = stored(keyed.join(admitted, same).select("combo", "parking_id", "lat", "lon", "first"), "admitted-facilities")
+    opened = members.groupBy("combo").agg(F.min("first").alias("opened"))
+    todo = points.withColumn("combo", F.to_json(F.array_sort(F.array_distinct("types")))).join(opened, "combo").where("requested_at >= opened")
+    todo, k, found = stored(todo.select("request_id", "lat", "lon", "combo", "requested_at"), "searches"), first_look, None
+    while not todo.isEmpty():
+        hits = closest(todo, members, k).join(todo.select("request_id", F.col("requested_at").alias("at")), "request_id")
+        spot = F.struct("d", "parking_id")
+        judged = available_at(hits, changes).groupBy("request_id").agg(
+            F.min(F.when(F.col("available").isNotNull(), spot)).alias("nearest"), F.min(F.when(F.col("available"), spot)).alias("free"), F.count(F.lit(1)).alias("seen")
         )
-        w = Window.partitionBy("request_id").orderBy("d", "parking_id")
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        found = ranked.groupBy("request_id", "lat", "eligible").agg(F.collect_list(F.struct("rank", "parking_id", "d")).alias("hits"), F.max("d").alias("d_k"))
-        n = F.size("hits")
-        done = (n >= F.col("eligible")) | ((n >= k) & (F.col("d_k") <= _safe_radius(F.col("lat"), level)))
-        answered = stored(found.where(F.lit(True) if level == COARSEST_LEVEL else done).select("request_id", "hits"), "answered-requests")
-        answers.append(answered.select("request_id", F.inline("hits")).select(
-            "request_id", F.col("rank").cast("int").alias("rank"), "parking_id", F.floor("d").cast("long").alias("distance_m")
-        ))
-        todo = stored(todo.join(answered, "request_id", "left_anti"), "open-requests")
-    if not answers:
-        return points.sparkSession.createDataFrame([], "request_id long, rank int, parking_id string, distance_m long")
-    out = answers[0]
-    for a in answers[1:]:
-        out = out.unionByName(a)
-    return out
+        judged = stored(judged.withColumn("done", F.col("free").isNotNull() | (F.col("seen") < k)), "judged-searches")
+        final = judged.where("done and nearest is not null")
+        found = final if found is None else found.unionByName(final)
+        todo = stored(todo.join(judged.where("not done"), "request_id", "left_semi"), "searches")
+        k *= 16
+    if found is None:
+        return points.sparkSession.createDataFrame([], DETOURS)
+    near, free = (F.floor(c).cast("long") for c in ("nearest.d", "free.d"))
+    return found.select(
+        "request_id", F.col("nearest.parking_id").alias("nearest_id"), near.alias("nearest_m"),
+        F.col("free.parking_id").alias("available_id"), free.alias("available_m"), (free - near).alias("detour_m"),
+    )
+
+
+DETOURS = "request_id long, nearest_id string, nearest_m long, available_id string, available_m long, detour_m long"
 
 
 def nearby_zones(facilities: DataFrame, radius_m: float = 500.0) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from parkflow.functions.geo import haversine_m
 from parkflow.operators import geo as G
 from parkflow.operators import warehouse as W
-from parkflow.session import ensure_checkpoint_dir, run_folder, prepare_session
+from parkflow.operators.common import stored
+from parkflow.session import ensure_checkpoint_dir, prepare_session
 from parkflow.sources.tables import Tables
 
 
@@ -35,9 +36,7 @@ def placed_facilities(spark: SparkSession, table_dir: str) -> DataFrame:
     rows = W.coerce_defaults(W.current_state(t.parkings, t.availability_snapshots)).filter(
         F.col("lat").isNotNull() & F.col("lon").isNotNull()
     ).select("parking_id", "lat", "lon", "type", "is_open", "is_full")
-    path = run_folder(spark, "placed_facilities")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored(rows, "placed-facilities")
 
 
 def nearest_available(spark: SparkSession, table_dir: str, k: int = 3) -> DataFrame:
@@ -54,26 +53,37 @@ def place_lookup(spark: SparkSession, table_dir: str, city: str = "Rennes") -> D
     return G.place_lookup(t.search_requests, t.gazetteer, city)
 
 
-def place_to_nearest(spark: SparkSession, table_dir: str, k: int = 3, city: str = "Rennes") -> DataFrame:
-    """Every request answered: its own position, else its resolved place, then the nearest facilities."""
-    t = _tables(spark, table_dir)
+def search_points(t: Tables, city: str = "Rennes") -> DataFrame:
+    """Where each request searches: its own position, else its resolved place (``point_source``)."""
     req = t.search_requests
     places = G.place_lookup(req, t.gazetteer, city).select(
         "request_id", F.col("lat").alias("p_lat"), F.col("lon").alias("p_lon")
     )
     own = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    points = req.join(places, "request_id", "left").select(
-        "request_id", "types", "only_open", "hide_full",
+    return req.join(places, "request_id", "left").select(
+        "request_id", "requested_at", "types", "only_open", "hide_full",
         F.when(own, "position").when(F.col("p_lat").isNotNull(), "place").alias("point_source"),
         F.when(own, F.col("lat")).otherwise(F.col("p_lat")).alias("lat"),
         F.when(own, F.col("lon")).otherwise(F.col("p_lon")).alias("lon"),
     ).filter(F.col("point_source").isNotNull())
+
+
+def place_to_nearest(spark: SparkSession, table_dir: str, k: int = 3, city: str = "Rennes") -> DataFrame:
+    """Every request answered: its own position, else its resolved place, then the nearest facilities."""
+    points = stored(search_points(_tables(spark, table_dir), city), "search-points")
     hits = G.nearest(points, placed_facilities(spark, table_dir), k)
     return hits.join(points.select("request_id", "point_source"), "request_id").select(
         "request_id", "point_source", "rank", "parking_id", "distance_m"
     )
 
 
+def search_detours(spark: SparkSession, table_dir: str, city: str = "Rennes") -> DataFrame:
+    """How much farther each past search had to go because nearer facilities were closed or full at that moment."""
+    t = _tables(spark, table_dir)
+    changes = stored(G.availability_changes(t.availability_snapshots), "availability-changes")
+    return G.detours(stored(search_points(t, city), "search-points"), t.parkings, changes)
+
+
 def nearby_zones(spark: SparkSession, table_dir: str, radius_m: float = 500.0) -> DataFrame:
     return G.nearby_zones(_tables(spark, table_dir).parkings, radius_m)
 
@@ -145,7 +155,30 @@ r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY dist, parkin
 SELECT request_id, rank::INTEGER AS rank, parking_id, floor(dist)::BIGINT AS distance_m FROM r WHERE rank <= 3
 """
 
+SEARCH_DETOURS_SQL = """
+WITH points AS (
+  SELECT r.request_id, r.requested_at, r.types, CASE WHEN r.lat IS NOT NULL AND r.lon IS NOT NULL THEN r.lat ELSE p.lat END AS plat,
+         CASE WHEN r.lat IS NOT NULL AND r.lon IS NOT NULL THEN r.lon ELSE p.lon END AS plon
+  FROM search_requests r LEFT JOIN (""" + PLACE_LOOKUP_SQL + """) p USING (request_id)),
+cand AS (
+  SELECT request_id, requested_at, parking_id,
+         pow(sin(radians(f.lat - plat) / 2), 2) + cos(radians(plat)) * cos(radians(f.lat)) * pow(sin(radians(f.lon - plon) / 2), 2) AS a
+  FROM points JOIN parkings f ON len(types) = 0 OR coalesce(list_contains(types, f.type), false)
+  WHERE plat IS NOT NULL AND f.lat IS NOT NULL AND f.lon IS NOT NULL),
+state AS (
+  SELECT request_id, parking_id, any_value(a) AS a,
+         arg_max(coalesce(is_open, false) AND NOT coalesce(is_full, false), struct_pack(t := snapshot_time, i := -id)) AS free
+  FROM cand JOIN availability_snapshots USING (parking_id) WHERE snapshot_time <= requested_at GROUP BY request_id, parking_id),
+d AS (SELECT request_id, parking_id, free, 6371000.0 * 2 * atan2(sqrt(least(a, 1.0)), sqrt(1 - least(a, 1.0))) AS d FROM state),
+best AS (
+  SELECT request_id, min(struct_pack(d := d, p := parking_id)) AS n, min(struct_pack(d := d, p := parking_id)) FILTER (free) AS f FROM d GROUP BY request_id)
+SELECT request_id, n.p AS nearest_id, floor(n.d)::BIGINT AS nearest_m, f.p AS available_id, floor(f.d)::BIGINT AS available_m,
+       floor(f.d)::BIGINT - floor(n.d)::BIGINT AS detour_m
+FROM best
+"""
+
 ORACLES = {
+    "search_detours": SEARCH_DETOURS_SQL,
     "nearest_available": NEAREST_AVAILABLE_SQL,
     "haversine_distance": HAVERSINE_DISTANCE_SQL,
     "place_lookup": PLACE_LOOKUP_SQL,
