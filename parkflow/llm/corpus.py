@@ -13,6 +13,8 @@ from parkflow.session import run_folder
 from parkflow.sources.tables import read_table
 
 HASH_RANGE = 1 << 20
+# Up to so many ids (16 MB) go to every executor, to spare the texts a shuffle.
+SENT_IDS = 2_000_000
 
 
 def documents(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -30,6 +32,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is among ``ids``; rows without an id stay."""
+    gone = stored(ids.select("doc_id").distinct(), "removed-documents")
+    if gone.count() <= SENT_IDS:
+        gone = F.broadcast(gone)
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+
+
 def key_remainder(key: str, divisor: int) -> Column:
     """CRC-32 of the key's text modulo ``divisor``: a split that never changes."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % divisor

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parkflow.llm.corpus import stored
+from parkflow.llm.corpus import stored, without
 
 WINDOW = 8
 BROADCAST_WINDOWS = 200_000
@@ -173,4 +173,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_windows: int = 6)
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, contaminated(docs, benchmark))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parkflow.llm.corpus import map_texts, stored
+from parkflow.llm.corpus import map_texts, stored, without
 from parkflow.operators.components import connected_components
 
 MINIMA, ROWS, BITS = 128, 4, 4
@@ -253,5 +253,4 @@ def _labelled(signed: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFr
 
 def without_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of every component; rows without an id stay."""
-    copies = near_duplicates(docs, words_each, percent).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicates(docs, words_each, percent).where("not kept"))

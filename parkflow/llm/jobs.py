@@ -64,7 +64,7 @@ def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     """The reading plan that evens out the sources without repeating any more than twice."""
     counted = stored(count_tokens(documents(spark, table_dir), ["doc_id", "source"]), "token-counts")
-    mixed = mix_sources(counted, F.col("n_tokens"))
+    mixed = mix_sources(counted, counts=counted)
     return mixed.select("doc_id", "source", "mix_pass", "mix_position")
 
 

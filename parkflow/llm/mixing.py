@@ -89,43 +89,53 @@ def permuted_blocks(blocks: dict[str, list[tuple[int, int]]], passes: dict[str,
 
 def mix_sources(
     docs: DataFrame, size: Column | None = None, budget: float | None = None,
-    most_passes: float | None = 2.0, entropy: float | None = None, seed: int = 17,
+    most_passes: float | None = 2.0, entropy: float | None = None, seed: int = 17, counts: DataFrame | None = None,
 ) -> DataFrame:
     """``docs`` as they should be read: a row for each reading of a document.
 
     Adds ``mix_pass`` (from 0) and ``mix_position`` (0 to 1), by which the rows
     are to be sorted; at any point of that order the sources stand in their
     target proportions. ``size`` gives a document's tokens (default: a quarter
-    of its characters, at least 1). Without a ``budget`` the mix is the
-    smallest in which every document is read, so none is lost. A null source
-    is a source of its own. The numbers of sources and blocks, not of
-    documents, bound what the driver plans with.
+    of its characters, at least 1), or ``counts`` holds them as ``doc_id, source,
+    n_tokens``: then everything is decided on that narrow table, and no text is
+    shuffled but for those of each source's last block. Without a ``budget`` the
+    mix is the smallest in which every document is read, so none is lost. A null
+    source is a source of its own. Rows that share an id are read together. The
+    numbers of sources and blocks, not of documents, bound what the driver plans
+    with. Other columns stay as they are, whatever their names.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_pass", "mix_position")
-    size = F.greatest(F.lit(1), F.coalesce(F.ceil(F.length("text") / 4) if size is None else size, F.lit(1))).cast("long")
-    source = F.coalesce("source", F.lit(NO_SOURCE))
-    keyed = docs.withColumns({"_source": source, "_size": size, "_draw": F.xxhash64(F.lit(seed), "doc_id")})
-    keyed = keyed.withColumn("_block", F.pmod("_draw", F.lit(BLOCKS)).cast("int"))
-    tokens = {r[0]: r[1] for r in keyed.groupBy("_source").agg(F.sum("_size")).collect()}
+    if counts is None:
+        counts = docs.select("doc_id", "source", (F.ceil(F.length("text") / 4) if size is None else size).alias("n_tokens"))
+    source, draw = F.coalesce("source", F.lit(NO_SOURCE)).alias("src"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+    sized = counts.select("doc_id", source, draw, F.greatest(F.lit(1), F.coalesce("n_tokens", F.lit(1))).cast("long").alias("size"))
+    tokens = {r[0]: r[1] for r in sized.groupBy("src").agg(F.sum("size")).collect()}
     if not tokens:
         return docs.withColumns({"mix_pass": F.lit(0), "mix_position": F.lit(0.0)})
     total = sum(tokens.values())
-    shares = spark.createDataFrame([(s, max(1, BLOCKS * n // total)) for s, n in tokens.items()], "_source string, _blocks long")
-    keyed = keyed.drop("_block").join(F.broadcast(shares), "_source").withColumn("_block", F.pmod("_draw", "_blocks").cast("int")).drop("_blocks")
+    shares = F.broadcast(spark.createDataFrame([(s, max(1, BLOCKS * n // total)) for s, n in tokens.items()], "src string, blocks long"))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        return rows.join(shares, "src").withColumn("block", F.pmod("draw", "blocks").cast("int")).drop("blocks")
+
     blocks: dict[str, list] = {}
-    for r in keyed.groupBy("_source", "_block").agg(F.sum("_size").alias("n")).collect():
-        blocks.setdefault(r["_source"], []).append((r["_block"], r["n"]))
+    for r in in_blocks(sized).groupBy("src", "block").agg(F.sum("size").alias("n")).collect():
+        blocks.setdefault(r["src"], []).append((r["block"], r["n"]))
     passes = passes_of(tokens, choose_weights(tokens, budget, most_passes, entropy), budget)
-    visits = spark.createDataFrame(
-        permuted_blocks(blocks, passes, seed), "_source string, _block int, mix_pass int, _start long, _room long, _total long"
-    )
-    sizes = spark.createDataFrame([(s, b, n) for s, x in blocks.items() for b, n in x], "_source string, _block int, _n long")
-    visits = visits.join(sizes, ["_source", "_block"])
+    visits = spark.createDataFrame(permuted_blocks(blocks, passes, seed), "src string, block int, mix_pass int, start long, room long, total long")
+    held = spark.createDataFrame([(s, b, n) for s, x in blocks.items() for b, n in x], "src string, block int, held long")
     # At most BLOCKS blocks and one more per source, times the passes.
-    read = keyed.join(F.broadcast(visits), ["_source", "_block"])
-    within = F.pmod(F.xxhash64("_draw", "mix_pass"), F.lit(1 << 30)) / (1 << 30)
-    read = read.withColumn("mix_position", F.least(F.lit(1.0), (F.col("_start") + within * F.least("_n", F.coalesce("_room", "_n"))) / F.col("_total")))
-    order = Window.partitionBy("_source", "_block", "mix_pass").orderBy("mix_position", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    last = read.where("_room is not null").withColumn("_before", F.coalesce(F.sum("_size").over(order), F.lit(0))).where("_before < _room").drop("_before")
-    return read.where("_room is null").unionByName(last).select(*docs.columns, "mix_pass", "mix_position")
+    visits = F.broadcast(visits.join(held, ["src", "block"]))
+    within = F.pmod(F.xxhash64("draw", "mix_pass"), F.lit(1 << 30)) / (1 << 30)
+    position = F.least(F.lit(1.0), (F.col("start") + within * F.least("held", F.coalesce("room", "held"))) / F.col("total"))
+
+    def readings(rows: DataFrame) -> DataFrame:
+        return in_blocks(rows).join(visits, ["src", "block"]).withColumn("mix_position", position)
+
+    order = Window.partitionBy("src", "block", "mix_pass").orderBy("mix_position", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    last = readings(sized).where("room is not null").withColumn("before", F.coalesce(F.sum("size").over(order), F.lit(0))).where("before < room")
+    last = last.select(F.col("doc_id").alias("last_id"), F.col("mix_pass").alias("last_pass"))
+    read = readings(docs.select("doc_id", source, draw, F.struct(*docs.columns).alias("row")))
+    partly = read.where("room is not null").join(last, F.col("doc_id").eqNullSafe(F.col("last_id")) & (F.col("mix_pass") == F.col("last_pass")), "left_semi")
+    return read.where("room is null").unionByName(partly).select("row.*", "mix_pass", "mix_position")

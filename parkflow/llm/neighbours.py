@@ -28,6 +28,8 @@ from parkflow.llm.corpus import stored
 
 TABLES, DIRECTIONS, CELLS = 4, 6, 4
 INDEX_BLOCK, QUERY_BLOCK = 4096, 1024
+# Queries compared with all rows to learn how near neighbours lie in this table.
+PROBES = 64
 # Largest norm of a band against its smallest; rows in a block that are cheaper to compare than to look up.
 BAND, FEW = 1.25, 256
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -173,13 +175,38 @@ def _search(tables: CellTables, bands: NormBands, k: int):
     return compute
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, expected: float = 0.42, coverage: float = 0.55) -> DataFrame:
+def neighbour_cosine(rows: DataFrame, k: int) -> float:
+    """The mean cosine between ``PROBES`` queries, drawn by a hash of their ids, and their ``k`` nearest rows.
+
+    The more rows a table has, the nearer they lie, so this is measured on all rows.
+    """
+    drawn = rows.where("asks").orderBy(F.xxhash64("vec_id"), "vec_id").select("vec_id", "vector").limit(PROBES).collect()
+    own, queries = np.array([r["vec_id"] for r in drawn]), np.array([r["vector"] for r in drawn])
+    lengths = np.linalg.norm(queries, axis=1)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, ids = _matrix(pa.Table.from_batches([batch]), "vector"), np.asarray(batch.column("vec_id"))
+            scores = np.where(own[:, None] == ids, -np.inf, queries @ vectors.T)
+            at = np.argsort(-scores, axis=1)[:, :k]
+            top = np.take_along_axis(scores, at, axis=1)
+            cosines = top / lengths[:, None] / np.linalg.norm(vectors, axis=1)[at]
+            probe = np.repeat(np.arange(len(own)), at.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(probe), pa.array(top.ravel()), pa.array(cosines.ravel())], names=["probe", "score", "cosine"])
+
+    found = rows.select("vec_id", "vector").mapInArrow(best, "probe long, score double, cosine double").where(F.col("score") > float("-inf"))
+    order = Window.partitionBy("probe").orderBy(F.desc("score"))
+    mean = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).agg(F.avg("cosine")).first()[0]
+    return min(max(mean or 0.0, 0.0), 0.99)
+
+
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, expected: float | None = None, coverage: float = 0.55) -> DataFrame:
     """The ``k`` nearest rows of every query row: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has ``vec_id, embedding``. Vectors that are null, zero, of an
     unusual length or hold null or non-finite numbers take no part. Ties go to
     the smaller id. ``expected`` is the cosine at which neighbours are looked
-    for and ``coverage`` the chance of success at which one table stops: higher
+    for, by default as measured on a sample of queries, and ``coverage`` the chance of success at which one table stops: higher
     values find more and read more. Queries and index rows meet in blocks of
     bounded size, so equal vectors, however many, spread over all tasks. Every
     query gets ``k`` rows, or all others if there are fewer.
@@ -206,6 +233,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, expected:
 
     band = F.floor((F.log(F.lit(usual["square"])) - F.log(square)) / (2 * log(BAND)))
     norms = rows.groupBy(band.alias("band")).agg(F.sqrt(F.max(square)).alias("top"), F.count(F.lit(1)).alias("rows")).collect()
+    expected = neighbour_cosine(rows, k) if expected is None else expected
     bands, tables = NormBands([(r["top"], r["rows"]) for r in norms], blocks[1], expected), CellTables(usual["size"], coverage)
     planned = rows.where("asks").select("vec_id", "vector").mapInArrow(_with_stops(tables, bands), "vec_id long, vector array<double>, stops array<double>")
     asked = dealt(planned, blocks[0], blocks[1], ("query_block", "index_block"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from parkflow.llm import duplicates
+from parkflow.llm import corpus, duplicates
 from parkflow.llm.decontamination import contaminated, without_benchmark
 from parkflow.llm.neighbours import nearest_vectors
 from parkflow.llm.passages import repeated_passages, without_passages
@@ -44,6 +44,14 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert got == brute_components(rows, 4, 80)
 
 
+@pytest.mark.parametrize("sent", [0, 100])
+def test_removal_by_either_join(spark, monkeypatch, sent):
+    monkeypatch.setattr(corpus, "SENT_IDS", sent)
+    docs = documents(spark, [(i, None) for i in (1, 2, 2, 3, None)])
+    left = corpus.without(docs, spark.createDataFrame([(2,), (2,), (9,), (None,)], "doc_id long"))
+    assert sorted(str(r["doc_id"]) for r in left.collect()) == ["1", "3", "None"]
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = documents(spark, [(1, prose(30, 1)), (2, prose(30, 1)), (None, prose(30, 1)), (None, None)])
     assert duplicates.without_near_duplicates(docs).count() == 3
@@ -142,6 +150,15 @@ def test_nearest_vectors_of_uneven_norms(spark):
         assert sum(len(found & true_nearest(case, q)) for q, found in got.items()) / 2000 >= 0.9
 
 
+def test_recall_at_every_size(spark):
+    """Few vectors lie farther apart than many, which the search has to learn from the table."""
+    for n in (300, 500, 1000, 3000):
+        points = np.random.default_rng(n).normal(size=(n, 64))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        got = nearest_ids(spark, points, F.col("vec_id") % 20 == 0)
+        assert sum(len(found & true_nearest(points, q)) for q, found in got.items()) >= 0.9 * 20 * len(got)
+
+
 def test_nearest_vectors_of_tiny_tables(spark):
     for n in (2, 15, 30):
         points = np.random.default_rng(n).normal(size=(n, 64))

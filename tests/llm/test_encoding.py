@@ -57,8 +57,11 @@ def test_weights_meet_limits():
 
 def test_mix_keeps_every_document_and_the_budget(spark):
     rows = [(i, prose(30, i), "en", "big" if i % 10 else ("small" if i % 20 else None)) for i in range(600)]
-    docs = documents(spark, rows + [(*r, "en", "odd") for r in ODD]).withColumn("_size", F.lit(1)).withColumn("mix_pass", F.lit("clash"))
+    docs = documents(spark, rows + [(*r, "en", "odd") for r in ODD]).withColumn("mix_pass", F.lit("clash"))
+    for clash in ("size", "block", "src", "_n", "room", "row"):
+        docs = docs.withColumn(clash, F.lit("own"))
     mixed = mix_sources(docs)
+    assert mixed.columns == [*docs.drop("mix_pass").columns, "mix_pass", "mix_position"] and mixed.where("size = 'own' and room = 'own'").count() == mixed.count()
     assert mixed.select("doc_id").distinct().count() == 606
     reads = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.count("*").alias("n")).collect()}
     assert reads["big"] == 540 and 50 <= reads["small"] <= 60 and 50 <= reads[None] <= 60
@@ -72,6 +75,14 @@ def test_mix_keeps_every_document_and_the_budget(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_counts_decide_like_sizes(spark):
+    docs = documents(spark, [(i // 2 if i else None, prose(30, i), "en", "a" if i % 5 else "b") for i in range(300)])
+    counts = docs.select("doc_id", "source", F.length("text").cast("long").alias("n_tokens"))
+    by_size = mix_sources(docs, F.length("text"), budget=20_000.0)
+    by_counts = mix_sources(docs, budget=20_000.0, counts=counts)
+    assert 0 < by_size.count() == by_counts.count() and by_size.exceptAll(by_counts).isEmpty()
+
+
 def test_ledger_counts_each_batch_once(spark, scratch):
     schema = "change string, source string, lang string, tokenizer string, n_tokens long, old_tokens long"
     ledger = TokenLedger(spark, f"{scratch}/ledger")
