@@ -49,8 +49,8 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Repeat documents of small sources, at most twice each, to even out the mix."""
-    counted = stored(count_tokens(docs, docs.columns), "token-counts")
-    return mix_sources(counted, F.col("n_tokens")).select(*docs.columns, *READING_ORDER)
+    counted = stored(count_tokens(docs, ["doc_id", "source"]), "token-counts")
+    return mix_sources(docs, counts=counted).select(*docs.columns, *READING_ORDER)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
