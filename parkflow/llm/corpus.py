@@ -81,6 +81,8 @@ def map_texts(
             if batch.num_rows:
                 columns = [batch.column(batch.schema.get_field_index(c)) for c in carry]
                 yield pa.RecordBatch.from_arrays(columns + list(compute(batch)), names=schema.names)
+        # The process lives on for later tasks, and the executor needs the room.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -31,11 +31,11 @@ def default_tokenizer() -> str:
 class WordEncoder:
     """Encodes texts as little-endian ids of ``width`` bytes."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.remembered_words = Tokenizer.from_str(definition), remembered_words
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         # Added tokens are taken out of the texts first; what looks like one after lower-casing is text.
         self.tokenizer.encode_special_tokens = True
@@ -57,7 +57,7 @@ class WordEncoder:
         """
         words = [self._words(t) for t in texts]
         coded = self._encode_new([w for w in set().union(*words) if w not in self.known])
-        if len(self.known) < REMEMBERED_WORDS:
+        if len(self.known) < self.remembered_words:
             self.known.update((w, c) for w, c in coded.items() if len(w) <= LONGEST_REMEMBERED)
         out = []
         for w in words:
@@ -105,14 +105,14 @@ class WordEncoder:
         return out
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
+_ENCODERS: dict[tuple[int, int], WordEncoder] = {}
 
 
-def worker_encoder(definition: str) -> WordEncoder:
+def worker_encoder(definition: str, remembered_words: int = REMEMBERED_WORDS) -> WordEncoder:
     """This process's encoder for a tokenizer, shared by the tasks that it runs in turn."""
-    key = hash(definition)
+    key = hash(definition), remembered_words
     if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(definition)
+        _ENCODERS[key] = WordEncoder(definition, remembered_words)
     return _ENCODERS[key]
 
 
@@ -122,12 +122,15 @@ def shared_definition(spark: SparkSession, tokenizer_path: str | None):
         return spark.sparkContext.broadcast(f.read())
 
 
-def count_tokens(docs: DataFrame, carry: list[str], tokenizer_path: str | None = None) -> DataFrame:
-    """``carry`` and ``n_tokens`` of every text; null and empty texts have none."""
+def count_tokens(docs: DataFrame, carry: list[str], tokenizer_path: str | None = None, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
+    """``carry`` and ``n_tokens`` of every text; null and empty texts have none.
+
+    ``remembered_words`` trades memory (about 200 MB a million) for speed.
+    """
     definition = shared_definition(docs.sparkSession, tokenizer_path)
 
     def make():
-        encoder = worker_encoder(definition.value)
+        encoder = worker_encoder(definition.value, remembered_words)
         return lambda batch: [pa.array([len(ids) // encoder.width for ids in encoder.encode(texts_of(batch))], pa.int64())]
 
     return map_texts(docs.select(*dict.fromkeys([*carry, "text"])), make, [("n_tokens", T.LongType())], carry)

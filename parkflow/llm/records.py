@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkflow.llm.corpus import texts_of
-from parkflow.llm.encoding import shared_definition, worker_encoder
+from parkflow.llm.encoding import REMEMBERED_WORDS, shared_definition, worker_encoder
 from parkflow.sources.files import FileStore, file_store
 
 MANIFEST = "file string, first_doc long, width int, records long, tokens long, start long"
@@ -75,7 +75,7 @@ def read_at(store: FileStore, file: str, numbers: Iterable[int]) -> Iterator[byt
             yield read_frame(data)
 
 
-def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 2, order: list[str] | None = None) -> DataFrame:
+def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = None, end_id: int = 2, order: list[str] | None = None, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Encode ``doc_id, text`` into ``folder`` in ascending order of ``order``; return the manifest.
 
     The default order is that of ``doc_id``. Every document ends with
@@ -89,7 +89,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = Non
         batch = next(batches, None)
         if batch is None:
             return
-        encoder = worker_encoder(definition.value)
+        encoder = worker_encoder(definition.value, remembered_words)
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         name = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
         fs, base = store.open()
@@ -107,6 +107,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str | None = Non
                 index.write(np.array(offsets, "<u8").tobytes())
                 records += len(offsets)
                 batch = next(batches, None)
+        pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_pylist([{"file": name, "first_doc": first, "width": encoder.width, "records": records, "tokens": tokens}], schema=_WRITTEN)
 
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
