@@ -23,6 +23,8 @@ from parkflow.session import run_folder
 from parkflow.sources.tables import read_table
 
 READING_ORDER = ["mix_position", "mix_pass"]
+# The workers have run other stages before, so their word memory is kept small.
+REMEMBERED_WORDS = 500_000
 
 
 def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -49,14 +51,14 @@ def no_benchmark(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFr
 
 def mixed(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Repeat documents of small sources, at most twice each, to even out the mix."""
-    counted = stored(count_tokens(docs, ["doc_id", "source"]), "token-counts")
+    counted = stored(count_tokens(docs, ["doc_id", "source"], remembered_words=REMEMBERED_WORDS), "token-counts")
     return mix_sources(docs, counts=counted).select(*docs.columns, *READING_ORDER)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Write the token records in reading order; a document that is read twice has two."""
     folder = run_folder(spark, "training-records")
-    write_records(docs, folder, order=[*READING_ORDER, "doc_id"])
+    write_records(docs, folder, order=[*READING_ORDER, "doc_id"], remembered_words=REMEMBERED_WORDS)
     return sequence_digests(read_sequences(spark, folder))
 
 
