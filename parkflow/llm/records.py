@@ -38,7 +38,7 @@ FLUSH_BYTES = 4 << 20
 
 
 class CorruptRecord(ValueError):
-    """A record's checksum does not match its bytes."""
+    """A record's checksum does not match its bytes, or records are missing."""
 
 
 def masked_crc(data: bytes) -> int:
@@ -136,26 +136,29 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = file_store(spark, folder)
     files = spark.read.parquet(f"{folder.rstrip('/')}/manifest").collect()
-    rows = [(f["file"], f["width"], f["start"]) for f in files]
+    rows = [(f["file"], f["width"], f["start"], f["records"]) for f in files]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = store.open()
         for batch in batches:
             for row in batch.to_pylist():
-                start, held, size = row["start"], [], 0
+                start, held, size, records = row["start"], [], 0, 0
                 with fs.open_input_stream(f"{base}/{row['file']}.records", buffer_size=1 << 20) as data:
                     while (payload := read_frame(data)) is not None:
                         doc_id, missing = struct.unpack_from(KEY, payload)
                         ids = np.frombuffer(payload, f"<u{row['width']}", offset=KEY_SIZE).astype("<u4").tobytes()
+                        records += 1
                         held.append({"doc_id": None if missing else doc_id, "start": start, "ids": ids})
                         start, size = start + len(ids) // 4, size + len(ids)
                         if size > FLUSH_BYTES:
                             yield pa.RecordBatch.from_pylist(held, schema=_SEQUENCES)
                             held, size = [], 0
+                if records != row["records"]:
+                    raise CorruptRecord(f"{row['file']} ends after {records} of {row['records']} records")
                 if held:
                     yield pa.RecordBatch.from_pylist(held, schema=_SEQUENCES)
 
-    named = spark.createDataFrame(rows, "file string, width int, start long").repartition(max(1, len(rows)))
+    named = spark.createDataFrame(rows, "file string, width int, start long, records long").repartition(max(1, len(rows)))
     return named.mapInArrow(read, "doc_id long, start long, ids binary")
 
 

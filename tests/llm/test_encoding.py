@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -42,6 +43,17 @@ def test_records_round_trip(spark, scratch):
         list(read_at(store, first["file"], [0]))
 
 
+def test_file_cut_at_the_end_of_a_record(spark, scratch):
+    manifest = write_records(documents(spark, [(i, "a b") for i in range(9)]).coalesce(1), f"{scratch}/cut")
+    longest = manifest.orderBy(F.desc("records")).first()
+    path = f"{scratch}/cut/{longest['file']}.records"
+    with open(path, "r+b") as f:
+        # All records are equally long here.
+        f.truncate(f.seek(0, 2) // longest["records"] * (longest["records"] - 1))
+    with pytest.raises(PySparkException, match="of .* records"):
+        read_sequences(spark, f"{scratch}/cut").collect()
+
+
 def test_records_of_an_empty_table(spark, scratch):
     write_records(documents(spark, ODD).limit(0), f"{scratch}/none")
     assert read_sequences(spark, f"{scratch}/none").count() == 0
