@@ -1,4 +1,4 @@
-"""Versioned Parquet tables and partition-replacing writes.
+"""Versioned Parquet tables and tables that replace whole dates.
 
 Plain Parquet has no MERGE. A versioned table writes each new state into
 its own folder ``<root>/_v/<version>``; a version counts once Spark's
@@ -9,8 +9,10 @@ complete. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -82,41 +84,49 @@ class DatedTable:
 
     Every run writes its dates below ``<root>/run=<version>``, partitioned by
     ``date`` and further columns. Readers take each date from the newest
-    complete run that covers it, chosen by folder names alone.
+    complete run that covers it, chosen by folder names alone. A run that dies
+    on the way is never seen. With ``keep``, only the newest so many copies of a
+    date stay among those that this object wrote.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: tuple[str, ...] = ("date",)):
+    def __init__(self, spark: SparkSession, root: str, partition_by: tuple[str, ...] = ("date",), keep: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.partition_by = partition_by
+        self.keep = keep
+        self._own: dict[str, list[str]] = {}
 
     def write(self, df: DataFrame) -> DataFrame:
         """Write one run and return its rows read back; an empty run hides no date."""
         path = f"{self.root}/run={_new_version()}"
         df.write.partitionBy(*self.partition_by).parquet(path)
+        if self.keep:
+            self._expire(path)
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
-    def read(self, schema: T.StructType) -> DataFrame:
+    def _expire(self, path: str) -> None:
+        for name in list_children(self.spark, path):
+            if name.startswith("date="):
+                copies = self._own.setdefault(name, [])
+                copies.append(f"{path}/{name}")
+                while len(copies) > self.keep:
+                    fs, old = _fs(self.spark, copies.pop(0))
+                    fs.delete(old, True)
+
+    def read(self, schema: T.StructType, dates: Iterable[dt.date | None] | None = None) -> DataFrame:
+        """The table, or only the given dates of it; the files of other dates are not opened."""
+        wanted = None if dates is None else {f"date={d or '__HIVE_DEFAULT_PARTITION__'}" for d in dates}
         newest = {}
         for run in list_children(self.spark, self.root):
             folders = list_children(self.spark, f"{self.root}/{run}")
             if "_SUCCESS" in folders:
                 newest |= {name: f"{self.root}/{run}/{name}" for name in folders if name.startswith("date=")}
-        if not newest:
+        paths = [path for name, path in newest.items() if wanted is None or name in wanted]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*newest.values())
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
         return rows.select(*schema.names)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; others stay as they were."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
