@@ -38,7 +38,7 @@ def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def document_passages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every long passage that an earlier document holds too."""
-    return repeated_passages(documents(spark, table_dir))
+    return repeated_passages(documents(spark, table_dir)).select("doc_id", "start", "size", "first_doc")
 
 
 def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:

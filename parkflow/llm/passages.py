@@ -54,7 +54,10 @@ def cut_positions(data: bytes, reach: int = REACH) -> np.ndarray:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, size, digest`` of every chunk; positions count UTF-8 bytes."""
+    """``doc_id, version, start, size, digest`` of every chunk; positions count UTF-8 bytes.
+
+    ``version`` is a hash of the text, which keeps texts that share an id apart.
+    """
 
     def make():
         def compute(batch: pa.RecordBatch) -> list:
@@ -73,41 +76,48 @@ def chunks(docs: DataFrame) -> DataFrame:
         return compute
 
     fields = [("start", T.ArrayType(T.IntegerType())), ("size", T.ArrayType(T.IntegerType())), ("digest", T.ArrayType(T.LongType()))]
-    lists = map_texts(docs.select("doc_id", "text"), make, fields, ["doc_id"])
-    return lists.select("doc_id", F.inline(F.arrays_zip("start", "size", "digest")))
+    lists = map_texts(docs.select("doc_id", F.hash("text").alias("version"), "text"), make, fields, ["doc_id", "version"])
+    return lists.select("doc_id", "version", F.inline(F.arrays_zip("start", "size", "digest")))
 
 
 def repeated_passages(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     """Every passage of at least ``least_bytes`` that stands earlier in the corpus too.
 
-    Returns ``doc_id, start, size, first_doc``: where the repeat is, and the
-    document that holds the first copy of its opening chunk. Documents are
-    ordered by ``doc_id``. The outermost words of a passage share chunks with
-    the text around it and are not part of the result, so the default finds
-    passages of fifty words and more. Null and empty texts have no chunks.
+    Returns ``doc_id, version, start, size, first_doc``: where the repeat is, and
+    the document that holds the first copy of its opening chunk. Documents are
+    ordered by ``doc_id``; different texts with one id are told apart by
+    ``version``, a hash of the text, and a row that is stored twice counts once.
+    The outermost words of a passage share chunks with the text around it and are
+    not part of the result, so the default finds passages of fifty words and more.
+    Null and empty texts have no chunks.
     """
     pieces = stored(chunks(docs.where("doc_id is not null")), "chunks")
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "version", "start")
     copies = pieces.groupBy("digest", "size").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     repeats = pieces.join(stored(copies, "copied-chunks"), ["digest", "size"]).where(place > F.col("first"))
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    joined = F.lag(F.col("start") + F.col("size")).over(in_order) == F.col("start")
+    in_order = Window.partitionBy("doc_id", "version").orderBy("start")
+    end = F.col("start") + F.col("size")
+    # The chunks of a row that is stored twice lie on top of each other.
+    joined = F.lag(end).over(in_order) >= F.col("start")
     runs = repeats.withColumn("breaks", F.when(joined, 0).otherwise(1)).withColumn("run", F.sum("breaks").over(in_order))
-    passages = runs.groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.sum("size").alias("size"), F.min_by("first.doc_id", "start").alias("first_doc")
+    passages = runs.groupBy("doc_id", "version", "run").agg(
+        F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("size"), F.min_by("first.doc_id", "start").alias("first_doc")
     )
     return passages.where(F.col("size") >= least_bytes).drop("run")
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with the given passages cut out of their texts; other columns stay."""
-    cuts = passages.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("_cuts"))
-    joined = docs.join(cuts, "doc_id", "left")
+    """``docs`` with the given passages cut out of their texts; other columns stay, whatever their names."""
+    cuts = passages.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("spans"))
+    cuts = cuts.select(F.col("doc_id").alias("cut_id"), F.col("version").alias("cut_version"), "spans")
+    rows = docs.select("doc_id", F.col("text").alias("whole"), F.struct(*(c for c in docs.columns if c != "text")).alias("others"))
+    cut = (F.col("doc_id") == F.col("cut_id")) & (F.hash("whole") == F.col("cut_version"))
+    joined = rows.join(cuts, cut, "left").select("others", "whole", "spans")
 
     def make():
         def compute(batch: pa.RecordBatch) -> list:
             out = []
-            for text, spans in zip(batch.column(batch.schema.get_field_index("text")).to_pylist(), batch.column(batch.schema.get_field_index("_cuts")).to_pylist()):
+            for text, spans in zip(batch.column(batch.schema.get_field_index("whole")).to_pylist(), batch.column(batch.schema.get_field_index("spans")).to_pylist()):
                 if spans:
                     data, at, kept = text.encode("utf-8", "replace"), 0, []
                     for span in spans:
@@ -119,5 +129,5 @@ def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
         return compute
 
-    others = [c for c in docs.columns if c != "text"]
-    return map_texts(joined, make, [("text", T.StringType())], others).select(*docs.columns)
+    shortened = map_texts(joined, make, [("text", T.StringType())], ["others"])
+    return shortened.select(*(c if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
