@@ -175,13 +175,16 @@ def temperature_occupancy_correlation(facts: DataFrame) -> DataFrame:
         .groupBy("parking_id")
         .agg(
             F.count(F.lit(1)).alias("pairs"),
-            F.corr(t, r).alias("_c"),
+            F.regr_sxy(r, t).alias("_tr"),
+            F.regr_sxx(r, t).alias("_tt"),
+            F.regr_syy(r, t).alias("_rr"),
             (F.min("temperature_c") == F.max("temperature_c")).alias("_flat_t"),
             (F.min("occupancy_rate") == F.max("occupancy_rate")).alias("_flat_r"),
         )
     )
     ok = (F.col("pairs") >= 2) & ~F.col("_flat_t") & ~F.col("_flat_r")
-    return agg.select("parking_id", "pairs", F.when(ok, F.col("_c")).alias("correlation"))
+    # F.corr would stop the job with a division by zero at the first facility whose values never change.
+    return agg.select("parking_id", "pairs", F.when(ok, F.col("_tr") / F.sqrt(F.col("_tt") * F.col("_rr"))).alias("correlation"))
 
 
 def reporting_sites(facts: DataFrame, parkings: DataFrame, zone: str = timefmt.LOCAL_ZONE) -> DataFrame:
