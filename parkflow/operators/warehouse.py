@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Window
 
-from parkflow.operators.common import DEFAULT_AS_OF, hours_before, ts_lit
+from parkflow.operators.common import DAY_SECONDS, DEFAULT_AS_OF, hours_before, time_bucket, ts_lit
 
 FACT_VALUE_COLUMNS = [
     "free_spaces", "occupied_spaces", "occupancy_rate", "is_open", "is_critical", "is_full", "status",
@@ -29,29 +29,41 @@ def _fact_order() -> Column:
     return F.struct(F.col("snapshot_time"), -F.col("id"))
 
 
+def daily_facts(facts: DataFrame, bucket_seconds: int = DAY_SECONDS) -> DataFrame:
+    """One fact per ``(parking_id, snapshot_time)``, the smallest id, with its time ``bucket``.
+
+    The rows are dealt once by facility and bucket, so later steps within a
+    bucket need no further shuffle, and a facility that holds a large share of
+    the readings does not end up in one task. Columns that are not used later
+    are never shuffled.
+    """
+    dealt = facts.withColumn("bucket", time_bucket(F.col("snapshot_time"), bucket_seconds)).repartition("parking_id", "bucket")
+    same_time = Window.partitionBy("parking_id", "bucket", "snapshot_time").orderBy(F.col("id").asc_nulls_last())
+    return dealt.withColumn("_nth", F.row_number().over(same_time)).where("_nth = 1").drop("_nth")
+
+
 def deduplicate_facts(facts: DataFrame) -> DataFrame:
     """One fact per ``(parking_id, snapshot_time)``: the smallest id, all columns unchanged.
 
-    A grouped ``min_by`` aggregates partially before the shuffle, so a
-    facility that holds a large share of the readings does not end up in one
-    task. Applying it twice gives the same rows.
+    Applying it twice gives the same rows.
     """
-    cols = facts.columns
-    others = [c for c in cols if c not in ("parking_id", "snapshot_time")]
-    return (
-        facts.groupBy("parking_id", "snapshot_time")
-        .agg(F.min_by(F.struct(*others), F.col("id")).alias("_f"))
-        .select(*[F.col(c) if c in ("parking_id", "snapshot_time") else F.col(f"_f.{c}").alias(c) for c in cols])
-    )
+    return daily_facts(facts).select(*facts.columns)
 
 
 def newest_facts(facts: DataFrame, as_of: str | _dt.datetime | None = None) -> DataFrame:
-    """Each facility's newest fact (greatest time, then smallest id), as a partial aggregate."""
+    """Each facility's newest fact (greatest time, then smallest id).
+
+    The newest times, one small row per facility, are found first. Only facts of
+    these times are then compared as a whole, so no task has to sort its facts.
+    """
     if as_of is not None:
         facts = facts.filter(F.col("snapshot_time") <= ts_lit(as_of))
     others = [c for c in facts.columns if c != "parking_id"]
+    newest = facts.groupBy(F.col("parking_id").alias("_site")).agg(F.max("snapshot_time").alias("_newest"))
+    at_newest = F.col("parking_id").eqNullSafe(F.col("_site")) & F.col("snapshot_time").eqNullSafe(F.col("_newest"))
     return (
-        facts.groupBy("parking_id")
+        facts.join(F.broadcast(newest), at_newest, "left_semi")
+        .groupBy("parking_id")
         .agg(F.max_by(F.struct(*others), _fact_order()).alias("_f"))
         .select("parking_id", "_f.*")
     )
