@@ -3,7 +3,7 @@
 The forecast is a per-facility seasonal model fitted with grouped
 aggregates only: the mean free spaces per local (weekday, hour), plus a
 linear temperature effect on what is left over, fitted per facility from
-sums (covariance over variance). Future hours take the latest good weather
+the same means (covariance over variance). Future hours take the latest good weather
 reading as their temperature. Every step is a grouped aggregate or a join,
 so a facility with very many readings is reduced before any shuffle.
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkflow.functions import timefmt
+from parkflow.operators.common import stored
 
 CRITICAL_FREE = 20
 
@@ -26,16 +27,38 @@ def _slot(ts, zone: str = timefmt.LOCAL_ZONE):
     return (F.pmod(F.dayofweek(local) + 5, F.lit(7)) + 1).alias("weekday"), F.hour(local).alias("hour")
 
 
-def fit_profile(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Seasonal means per (facility, weekday, hour) and a temperature slope per facility."""
-    rows = facts.filter(F.col("free_spaces").isNotNull())
-    wd, hr = _slot(F.col("snapshot_time"))
-    rows = rows.select("parking_id", wd, hr, F.col("free_spaces").cast("double").alias("y"), F.col("temperature_c").cast("double").alias("t"))
-    profile = rows.groupBy("parking_id", "weekday", "hour").agg(F.avg("y").alias("base"), F.count(F.lit(1)).alias("n"))
-    resid = rows.join(profile, ["parking_id", "weekday", "hour"]).withColumn("r", F.col("y") - F.col("base"))
-    slope = resid.filter(F.col("t").isNotNull()).groupBy("parking_id").agg(
-        F.covar_pop("r", "t").alias("cov"), F.var_pop("t").alias("var"), F.avg("t").alias("t_mean")
-    ).select("parking_id", F.when(F.col("var") > 0, F.col("cov") / F.col("var")).otherwise(0.0).alias("slope"), "t_mean")
+def weekly_cells(facts: DataFrame) -> DataFrame:
+    """Per facility, local weekday and hour: what the forecast needs to know of the readings.
+
+    ``base`` and ``n`` are of all readings with free spaces; the ``m`` of them that
+    carry a temperature give the means ``y`` and ``t``, covariance and variance.
+    """
+    free, temperature = F.col("free_spaces").cast("double"), F.col("temperature_c").cast("double")
+    paired = F.when(free.isNotNull(), temperature)
+    return facts.groupBy("parking_id", *_slot(F.col("snapshot_time"))).agg(
+        F.max("snapshot_time").alias("last_reading"), F.avg(free).alias("base"), F.count(free).alias("n"),
+        F.count(paired).alias("m"), F.avg(F.when(temperature.isNotNull(), free)).alias("y"), F.avg(paired).alias("t"),
+        F.covar_pop(free, temperature).alias("cov"), F.var_pop(paired).alias("var"),
+        F.min(paired).alias("t_min"), F.max(paired).alias("t_max"),
+    )
+
+
+def fit_profile(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Seasonal means per (facility, weekday, hour) and a temperature slope per facility.
+
+    The slope is that of each reading's distance from its seasonal mean, put
+    together from the cells' own means, covariances and variances.
+    """
+    profile = cells.where("n > 0").select("parking_id", "weekday", "hour", "base", "n")
+    off, t, m = F.col("y") - F.col("base"), F.col("t"), F.col("m")
+
+    def mean(c):
+        return F.sum(m * c) / F.sum(m)
+
+    slope = cells.where("m > 0").groupBy("parking_id").agg(
+        (mean(F.col("cov") + off * t) - mean(off) * mean(t)).alias("cov"), (mean(F.col("var") + t * t) - mean(t) * mean(t)).alias("var"),
+        (F.min("t_min") < F.max("t_max")).alias("varies"), mean(t).alias("t_mean"),
+    ).select("parking_id", F.when(F.col("varies") & (F.col("var") > 0), F.col("cov") / F.col("var")).otherwise(0.0).alias("slope"), "t_mean")
     return profile, slope
 
 
@@ -47,17 +70,17 @@ def forecast(facts: DataFrame, weather: DataFrame, parkings: DataFrame, horizon_
     is NULL and there is no warning.
     """
     history = facts if as_of is None else facts.filter(F.col("snapshot_time") <= as_of)
-    profile, slope = fit_profile(history)
-    last = history.groupBy("parking_id").agg(F.max("snapshot_time").alias("last_reading"))
+    cells = stored(weekly_cells(history), "weekly-cells")
+    profile, slope = fit_profile(cells)
     good = weather.filter(F.col("scrape_error") == F.lit(False))
     if as_of is not None:
         good = good.filter(F.col("scraped_at") <= as_of)
     # two scalars (one aggregated row each) anchor the forecast grid
-    t0 = history.agg(F.date_trunc("hour", F.max("snapshot_time"))).first()[0]
+    t0 = cells.agg(F.date_trunc("hour", F.max("last_reading"))).first()[0]
     temp_now = good.agg(F.max_by("temperature_c", "scraped_at").cast("double")).first()[0]
     if t0 is None:
         t0 = 0
-    grid = last.select(
+    grid = cells.select("parking_id").distinct().select(
         "parking_id", F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("horizon_hours"),
     ).withColumns({
         "forecast_time": F.lit(t0).cast("timestamp") + F.make_dt_interval(hours=F.col("horizon_hours")),
@@ -107,7 +130,7 @@ def backtest(facts: DataFrame, as_of, fade_days: float = 20.0, recent_days: floa
     hour = F.date_trunc("hour", "snapshot_time")
     # An as_of within an hour splits that hour's readings.
     means = rows.groupBy("parking_id", hour.alias("hour_bucket"), (F.col("snapshot_time") >= start).alias("later")).agg(F.avg("free_spaces").alias("free"))
-    means = means.select("*", *_slot(F.col("hour_bucket")))
+    means = stored(means.select("*", *_slot(F.col("hour_bucket"))), "hourly-means")
     past = means.where("not later").withColumn("age", (F.unix_seconds(start) - F.unix_seconds("hour_bucket")) / 86400)
     naive = past.select("parking_id", (F.col("hour_bucket") + F.make_dt_interval(days=F.lit(1))).alias("hour_bucket"), F.col("free").alias("naive_free"))
     joined = (
@@ -136,7 +159,9 @@ def profile_clusters(facts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     cells = cells.withColumn("slot", (F.col("weekday") - 1) * 24 + F.col("hour"))
     overall = cells.groupBy("parking_id").agg(F.avg("m").alias("mean"), F.map_from_entries(F.collect_list(F.struct("slot", "m"))).alias("cells"))
     vec = F.transform(F.sequence(F.lit(0), F.lit(167)), lambda s: F.coalesce(F.element_at(F.col("cells"), s), F.col("mean")) / 100.0)
-    feats = overall.select("parking_id", array_to_vector(vec).alias("features"))
+    # The clustering reads the profiles many times.
+    profiles = stored(overall.select("parking_id", vec.alias("profile")), "weekly-profiles")
+    feats = profiles.select("parking_id", array_to_vector("profile").alias("features"))
     n = feats.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     return model.transform(feats).select("parking_id", F.col("cluster").cast("int").alias("cluster"))
