@@ -15,16 +15,16 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parkflow.operators.common import stored
+from parkflow.operators.common import stored, time_bucket
 from parkflow.operators.components import connected_components
-from parkflow.operators.sequences import time_bucket, with_neighbour, with_running_max
-from parkflow.operators.warehouse import deduplicate_facts
+from parkflow.operators.sequences import runs, stretches, with_running_max
+from parkflow.operators.warehouse import daily_facts
 from parkflow.functions.geo import EARTH_RADIUS_M, haversine_m
 
-FINEST_CELLS = 2 ** 16  # cells around the equator at level 0 (about 600 m each)
+FINEST_CELLS = 2 ** 20  # cells around the equator at level 0 (about 40 m each)
 FINEST_DEGREES = 360.0 / FINEST_CELLS
 # At this level a cell and its neighbours cover the globe.
-COARSEST_LEVEL = 15
+COARSEST_LEVEL = 19
 ALL_TYPES = "*"
 
 
@@ -144,24 +144,27 @@ def closest(points: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` closest members of each point's combination: ``request_id, rank, parking_id, d``.
 
     ``points``: request_id, lat, lon, combo. ``members``: combo, parking_id, lat,
-    lon. ``d`` is in metres; ties go to the smaller id.
+    lon. ``d`` is in metres; ties go to the smaller id. Requests from one point,
+    such as a town's name, are answered together.
     """
+    spot = ["combo", "lat", "lon"]
     cell = _finest_cell(F.col("lat"), F.col("lon"))
     members = members.select("combo", "parking_id", F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"), *cell)
-    placed = stored(_with_level(points.select("request_id", "lat", "lon", "combo", *cell), members, k), "placed-requests")
+    placed = stored(_with_level(points.select(*spot).distinct().select(*spot, *cell), members, k), "placed-points")
     around = F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y in (-1, 0, 1) for x in (-1, 0, 1)])
     columns = F.expr(f"shiftright({FINEST_CELLS}, level)")
     probes = F.array_distinct(F.transform(around, lambda o: F.struct(
         (F.expr("shiftright(cy, level)") + o["y"]).alias("ly"), F.pmod(F.expr("shiftright(cx, level)") + o["x"], columns).alias("lx")
     )))
-    asked = placed.select("request_id", "lat", "lon", "combo", "level", F.inline(probes))
+    asked = placed.select(*spot, "level", F.inline(probes))
     used = placed.select("combo", "level").distinct()
     held = members.join(used, "combo").withColumns({"ly": F.expr("shiftright(cy, level)"), "lx": F.expr("shiftright(cx, level)")})
     pairs = asked.join(held, ["combo", "level", "ly", "lx"]).select(
-        "request_id", "parking_id", haversine_m(F.col("lat"), F.col("lon"), F.col("f_lat"), F.col("f_lon")).alias("d")
+        *spot, "parking_id", haversine_m(F.col("lat"), F.col("lon"), F.col("f_lat"), F.col("f_lon")).alias("d")
     )
-    order = Window.partitionBy("request_id").orderBy("d", "parking_id")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    order = Window.partitionBy(*spot).orderBy("d", "parking_id")
+    hits = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return points.select("request_id", *spot).join(hits, spot).select("request_id", "rank", "parking_id", "d")
 
 
 def nearest(points: DataFrame, facilities: DataFrame, k: int = 3) -> DataFrame:
@@ -179,12 +182,8 @@ def nearest(points: DataFrame, facilities: DataFrame, k: int = 3) -> DataFrame:
 
 def availability_changes(facts: DataFrame) -> DataFrame:
     """``parking_id, since, available``: each facility's readings at which its availability changed."""
-    seen = deduplicate_facts(facts.select("parking_id", "snapshot_time", "id", "is_open", "is_full")).select(
-        "parking_id", "snapshot_time", (F.coalesce("is_open", F.lit(False)) & ~F.coalesce("is_full", F.lit(False))).alias("available")
-    )
-    rows = with_neighbour(seen, "parking_id", "snapshot_time", ["available"], time_bucket(F.col("snapshot_time")), "prev", "before")
-    changed = F.col("before").isNull() | (F.col("before.available") != F.col("available"))
-    return rows.where(changed).select("parking_id", F.col("snapshot_time").alias("since"), "available")
+    available = F.coalesce("is_open", F.lit(False)) & ~F.coalesce("is_full", F.lit(False))
+    return runs(stored(stretches(daily_facts(facts), available), "availability-stretches")).select("parking_id", "since", F.col("value").alias("available"))
 
 
 def available_at(moments: DataFrame, changes: DataFrame) -> DataFrame:
