@@ -4,8 +4,8 @@ Nearest-facility search never pairs every request with every facility. Places
 are cells of a grid that halves its cell size from level to level. Each request
 uses the finest level at which its own cell holds enough facilities for its
 filters, and from that the level whose 3 x 3 cells around it are sure to hold the
-nearest ones. Towns so get small cells and open country large ones, and every
-request is answered exactly in one pass.
+nearest ones. These cells are then refined, and of the small ones only those are kept
+that may hold one of the nearest. Every request is answered exactly in one pass.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ FINEST_CELLS = 2 ** 20  # cells around the equator at level 0 (about 40 m each)
 FINEST_DEGREES = 360.0 / FINEST_CELLS
 # At this level a cell and its neighbours cover the globe.
 COARSEST_LEVEL = 19
+# Cells are refined in steps from the coarsest level to this one.
+SMALLEST_LEVEL = 1
+LEVEL_STEP = 3
+ROUNDING = 1e-13  # of a haversine; a few metres at most
 ALL_TYPES = "*"
 
 
@@ -140,6 +144,60 @@ def _with_level(points: DataFrame, members: DataFrame, k: int) -> DataFrame:
     return points.join(found, ["combo", "cy", "cx"], "left").withColumn("level", level).drop("own")
 
 
+def _with_bounds(cells: DataFrame) -> DataFrame:
+    """Add each cell's edges in degrees and the cosines of its narrowest and widest latitude."""
+    side = F.lit(FINEST_DEGREES) * F.pow(F.lit(2.0), F.col("level"))
+    cells = cells.withColumn("side", side).withColumns({"south": F.col("ly") * F.col("side") - 90.0, "west": F.col("lx") * F.col("side") - 180.0})
+    cells = cells.withColumns({"north": F.col("south") + F.col("side"), "east": F.col("west") + F.col("side")}).drop("side")
+    low, high = F.cos(F.radians("south")), F.cos(F.radians("north"))
+    return cells.withColumns({
+        "narrow": F.greatest(F.least(low, high), F.lit(0.0)), "wide": F.when((F.col("south") < 0) & (F.col("north") > 0), 1.0).otherwise(F.greatest(low, high)),
+    })
+
+
+def _with_reach(found: DataFrame) -> DataFrame:
+    """Add ``near`` and ``far``: bounds of the haversine between each row's point and anything in its cell."""
+    lat, lon, zero = F.col("lat"), F.col("lon"), F.lit(0.0)
+    found = found.withColumns({
+        "up": F.greatest(F.col("south") - lat, lat - F.col("north"), zero), "most_up": F.greatest(F.col("north") - lat, lat - F.col("south")),
+        "across": F.greatest(F.col("west") - lon, lon - F.col("east"), zero), "most_across": F.greatest(F.col("east") - lon, lon - F.col("west")),
+    })
+    # The other way round the globe may be shorter.
+    across, most_across = F.least("across", F.greatest(360.0 - F.col("most_across"), zero)), F.least("most_across", F.lit(180.0))
+
+    def haversine(dlat: Column, dlon: Column, width: Column) -> Column:
+        return F.pow(F.sin(F.radians(dlat / 2)), 2) + F.cos(F.radians(lat)) * width * F.pow(F.sin(F.radians(dlon / 2)), 2)
+
+    return found.withColumns({"near": haversine(F.col("up"), across, F.col("narrow")), "far": haversine(F.col("most_up"), most_across, F.col("wide"))})
+
+
+def _refined(asked: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Replace the cells around each spot by the small ones that may hold one of its ``k`` nearest members.
+
+    Cells that surely hold ``k`` members within some distance rule out all cells
+    beyond it, and only the cells left are divided further. A dense town in a
+    wide cell is so met only by the spots that it can serve.
+    """
+    spot = ["combo", "lat", "lon"]
+    levels = F.explode(F.sequence(F.lit(SMALLEST_LEVEL), F.lit(COARSEST_LEVEL), F.lit(LEVEL_STEP))).alias("level")
+    cells = members.select("combo", "cy", "cx", levels).groupBy(
+        "combo", "level", F.expr("shiftright(cy, level)").alias("ly"), F.expr("shiftright(cx, level)").alias("lx")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    upper = {"level": F.col("level") + LEVEL_STEP, "ly": F.expr(f"shiftright(ly, {LEVEL_STEP})"), "lx": F.expr(f"shiftright(lx, {LEVEL_STEP})")}
+    part = F.struct("level", "ly", "lx", "n", "south", "north", "west", "east", "narrow", "wide").alias("part")
+    parts = stored(_with_bounds(cells).select(*[c.alias(name) for name, c in upper.items()], "combo", part), "facility-cells")
+    fine = F.col("level") == SMALLEST_LEVEL
+    asked = stored(asked, "cells-around")
+    done, asked = asked.where(fine), asked.where(~fine)
+    while not asked.isEmpty():
+        found = _with_reach(asked.join(parts, ["combo", "level", "ly", "lx"]).select(*spot, "part.*")).select(*spot, "level", "ly", "lx", "n", "near", "far")
+        found = found.withColumn("held", F.sum("n").over(Window.partitionBy(*spot).orderBy("far")))
+        found = found.withColumn("enough", F.min(F.when(F.col("held") >= k, F.col("far"))).over(Window.partitionBy(*spot)))
+        left = stored(found.where(F.col("enough").isNull() | (F.col("near") <= F.col("enough") + ROUNDING)).select(*spot, "level", "ly", "lx"), "cells-in-reach")
+        done, asked = done.unionByName(left.where(fine)), left.where(~fine)
+    return done
+
+
 def closest(points: DataFrame, members: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` closest members of each point's combination: ``request_id, rank, parking_id, d``.
 
@@ -151,15 +209,15 @@ def closest(points: DataFrame, members: DataFrame, k: int) -> DataFrame:
     cell = _finest_cell(F.col("lat"), F.col("lon"))
     members = members.select("combo", "parking_id", F.col("lat").alias("f_lat"), F.col("lon").alias("f_lon"), *cell)
     placed = stored(_with_level(points.select(*spot).distinct().select(*spot, *cell), members, k), "placed-points")
+    placed = placed.withColumn("level", F.col("level") + F.pmod(SMALLEST_LEVEL - F.col("level"), F.lit(LEVEL_STEP)))
     around = F.array(*[F.struct(F.lit(y).alias("y"), F.lit(x).alias("x")) for y in (-1, 0, 1) for x in (-1, 0, 1)])
     columns = F.expr(f"shiftright({FINEST_CELLS}, level)")
     probes = F.array_distinct(F.transform(around, lambda o: F.struct(
         (F.expr("shiftright(cy, level)") + o["y"]).alias("ly"), F.pmod(F.expr("shiftright(cx, level)") + o["x"], columns).alias("lx")
     )))
-    asked = placed.select(*spot, "level", F.inline(probes))
-    used = placed.select("combo", "level").distinct()
-    held = members.join(used, "combo").withColumns({"ly": F.expr("shiftright(cy, level)"), "lx": F.expr("shiftright(cx, level)")})
-    pairs = asked.join(held, ["combo", "level", "ly", "lx"]).select(
+    asked = _refined(placed.select(*spot, "level", F.inline(probes)), members, k)
+    held = members.withColumns({"ly": F.expr(f"shiftright(cy, {SMALLEST_LEVEL})"), "lx": F.expr(f"shiftright(cx, {SMALLEST_LEVEL})")})
+    pairs = asked.join(held, ["combo", "ly", "lx"]).select(
         *spot, "parking_id", haversine_m(F.col("lat"), F.col("lon"), F.col("f_lat"), F.col("f_lon")).alias("d")
     )
     order = Window.partitionBy(*spot).orderBy("d", "parking_id")
