lake_replay_backfill: parse each lake document once

Symptom: Rebuilding facts from the lake took 1122 CPU seconds a GB of input (JVM 1079, Python 0, GC 35) over 0.08 GB, most of them in the four stages that read the documents.
Evidence: The plan tested the type of every document before its source, so each of the five branches parsed the documents of all sources, up to three times in the filter and again in the projection. The relay documents were also read and grouped twice, once for each of their two lists.
Fix: Each branch picks its source before parsing, the first character tells the type, and unusable documents are dropped after grouping instead of in a filter that parses again. Both relay branches now have the same plan up to the shuffle and share it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1057 -> 650 s, shuffle 1.46 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.88 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 256 -> 256 MB; at 6 GB of input CPU 5165 -> 2469 s, shuffle 11.90 -> 10.33 GB, spill 0.00 -> 0.00 GB, read 6.81 -> 6.05 GB, longest task 57 -> 22 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1086 -> 630 s, shuffle 1.45 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.88 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 256 -> 256 MB.

@@ -156,17 +156,21 @@ def compact(lake: DataFrame, root: str) -> DataFrame:
     return table.select("object_key", "network", "source", "key_time", "problem", "body")
 
 
-def documents(lake: DataFrame, sources: tuple[str, ...] = SOURCES) -> DataFrame:
+def documents(lake: DataFrame, sources: tuple[str, ...] = SOURCES, keep_unusable: bool = False) -> DataFrame:
     """Stamped documents of the given sources: network, source, key_time, object_key, doc (variant).
 
     Documents that do not parse or have the wrong top-level type (centre:
-    array; relay and weather: object) are dropped.
+    array; relay and weather: object) are dropped, or have a NULL ``doc`` with
+    ``keep_unusable``. A filter on ``doc`` parses each body several times more,
+    so callers that group the documents should filter afterwards.
     """
     rows = with_key_parts(lake).filter(F.col("_has_prefix") & F.col("source").isin(*sources))
     rows = rows.withColumn("key_time", timefmt.key_time(F.col("object_key"))).filter(F.col("key_time").isNotNull())
-    rows = rows.withColumn("doc", strict_json("body"))
-    right_type = F.when(F.col("source") == "citedia", is_array(F.col("doc"))).otherwise(is_object(F.col("doc")))
-    return rows.filter(right_type).select("network", "source", "key_time", "object_key", "doc")
+    # Of valid JSON, the first character tells the type.
+    opening = F.when(F.col("source") == "citedia", "[").otherwise("{")
+    right_type = F.startswith(F.ltrim("body", F.lit(" \t\r\n")), opening)
+    rows = rows.select("network", "source", "key_time", "object_key", strict_json(F.when(right_type, F.col("body"))).alias("doc"))
+    return rows if keep_unusable else rows.filter(F.col("doc").isNotNull())
 
 
 def weather_history(lake: DataFrame, as_of: str | _dt.datetime, hours: float = 24) -> DataFrame:
@@ -208,21 +212,23 @@ def parking_history(lake: DataFrame, as_of: str | _dt.datetime, hours: float = 2
     return centre.unionByName(relay)
 
 
-def poll_documents(lake: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFrame:
+def poll_documents(lake: DataFrame, poll_seconds: int = POLL_SECONDS, sources: tuple[str, ...] = SOURCES) -> DataFrame:
     """One document per (network, poll, source): the greatest key of the poll's interval."""
-    docs = documents(lake).withColumn(
+    docs = documents(lake, sources, keep_unusable=True).withColumn(
         "cycle_ts", F.timestamp_seconds(F.floor(F.unix_seconds("key_time") / poll_seconds) * poll_seconds)
     )
-    return docs.groupBy("network", "cycle_ts", "source").agg(
-        F.max_by(F.col("doc"), F.col("object_key").cast("binary")).alias("doc")
-    )
+    # True of every row. A join adds these conditions to one of its sides; stated here,
+    # both sides have the same plan and share one pass over the documents.
+    docs = docs.filter(F.col("network").isNotNull() & F.col("cycle_ts").isNotNull())
+    usable_key = F.when(F.col("doc").isNotNull(), F.col("object_key").cast("binary"))
+    return docs.groupBy("network", "cycle_ts", "source").agg(F.max_by("doc", usable_key).alias("doc")).filter(F.col("doc").isNotNull())
 
 
 def snapshot_inputs(lake: DataFrame, poll_seconds: int = POLL_SECONDS) -> dict[str, DataFrame]:
     """The four inputs of the unified snapshot, rebuilt from lake documents."""
-    polls = poll_documents(lake, poll_seconds)
+    centre_docs, star, weather_docs = (poll_documents(lake, poll_seconds, (source,)) for source in SOURCES)
     d = F.col("doc")
-    centre = polls.filter(F.col("source") == "citedia").select(
+    centre = centre_docs.select(
         "network", "cycle_ts", F.posexplode(vget(d, "$", "array<variant>")).alias("position", "item")
     ).filter(is_object(F.col("item"))).select(
         "network", "cycle_ts", "position",
@@ -232,12 +238,10 @@ def snapshot_inputs(lake: DataFrame, poll_seconds: int = POLL_SECONDS) -> dict[s
         int_absent_zero(F.col("item"), "$.max").alias("max"),
         int_absent_zero(F.col("item"), "$.free").alias("free"),
     )
-    star = polls.filter(F.col("source") == "star")
     realtime = star.select("network", "cycle_ts", F.explode(vget(d, "$.realtime", "array<variant>")).alias("item"))
     topology = star.select("network", "cycle_ts", F.explode(vget(d, "$.topology", "array<variant>")).alias("item")).withColumn(
         "idparc", vget(F.col("item"), "$.idparc", "string")
     )
-    weather_docs = polls.filter(F.col("source") == "weather")
     failed = F.coalesce(vget(d, "$.scrape_error", "boolean"), F.lit(False))
 
     def field(path: str, type_: str) -> Column:
